@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import explore, reports, trends
+from ledgerline.operators import explore, quality, reports, trends
 from ledgerline.plans.warehouse import open_warehouse
 
 
@@ -253,3 +253,130 @@ def customer_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rfm_scores(_wh(spark, folder).fact_sales)
+
+
+# Data quality -----------------------------------------------------------------
+
+def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _wh(spark, folder).raw[table]
+
+
+def _silver(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _wh(spark, folder).silver[table]
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_key(_silver(spark, folder, "silver_products"), ["prd_id"])
+
+
+def check_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_whitespace(_raw(spark, folder, "crm_prd_info"), "prd_nm")
+
+
+def profile_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_domain([
+        ("prd_line", _silver(spark, folder, "silver_products"), "prd_line"),
+        ("gen", _raw(spark, folder, "erp_cust_az12"), "gen"),
+    ])
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_non_negative(_silver(spark, folder, "silver_products"), "prd_cost")
+
+
+def check_validity_order(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_validity_order(_silver(spark, folder, "silver_products"))
+
+
+def check_unknown_category(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unknown_category(_raw(spark, folder, "crm_prd_info"),
+                                          _raw(spark, folder, "erp_px_cat_g1v2"))
+
+
+def check_unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unsold_products(_raw(spark, folder, "crm_prd_info"),
+                                         _raw(spark, folder, "crm_sales_details"))
+
+
+def preview_validity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.preview_validity(_raw(spark, folder, "crm_prd_info"))
+
+
+def check_sales_product(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_product(_raw(spark, folder, "crm_sales_details"),
+                                       _silver(spark, folder, "silver_products"))
+
+
+def check_sales_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_customer(_raw(spark, folder, "crm_sales_details"),
+                                        _silver(spark, folder, "silver_customers"))
+
+
+def check_int_date_format(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_int_date_format(_raw(spark, folder, "crm_sales_details"))
+
+
+def check_int_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_int_date_range(_raw(spark, folder, "crm_sales_details"))
+
+
+def check_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_order_sequence(_silver(spark, folder, "silver_sales"))
+
+
+def check_sales_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_consistency(_raw(spark, folder, "crm_sales_details"))
+
+
+def check_demographics_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_demographics_customer(_raw(spark, folder, "erp_cust_az12"),
+                                               _silver(spark, folder, "silver_customers"))
+
+
+def check_birthdate_range(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.check_birthdate_range(wh.raw["erp_cust_az12"], wh.now)
+
+
+def check_customer_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    s = _wh(spark, folder).silver
+    return quality.check_customer_fanout(s["silver_customers"], s["silver_demographics"],
+                                         s["silver_locations"])
+
+
+def check_product_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    s = _wh(spark, folder).silver
+    return quality.check_product_fanout(s["silver_products"], s["silver_categories"])
+
+
+def profile_gender_sources(spark: SparkSession, folder: str) -> DataFrame:
+    s = _wh(spark, folder).silver
+    return quality.profile_gender_sources(s["silver_customers"], s["silver_demographics"],
+                                          s["silver_locations"])
+
+
+def profile_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_version_counts(_silver(spark, folder, "silver_products"))
+
+
+def check_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.check_fact_integrity(wh.fact_sales, wh.dim_customers, wh.dim_products)
+
+
+#: The checks of the quality scorecard, in report order.
+SCORECARD_CHECKS = (
+    "check_primary_key", "check_whitespace", "check_non_negative", "check_validity_order",
+    "check_unknown_category", "check_unsold_products", "check_sales_product",
+    "check_sales_customer", "check_int_date_format", "check_int_date_range",
+    "check_order_sequence", "check_sales_consistency", "check_demographics_customer",
+    "check_birthdate_range", "check_customer_fanout", "check_product_fanout",
+    "check_fact_integrity",
+)
+
+
+def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data-quality check over one warehouse snapshot, counted in one job."""
+    jobs_here = globals()
+    return quality.scorecard({name: (lambda n=name: jobs_here[n](spark, folder))
+                              for name in SCORECARD_CHECKS})
