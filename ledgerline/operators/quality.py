@@ -231,3 +231,20 @@ def scorecard(checks: dict[str, Callable[[], DataFrame]]) -> DataFrame:
         out = out.unionByName(part)
     return out.select("check_name", "violations",
                       (F.col("violations") == 0).alias("passed"))
+
+
+def column_inventory(df: DataFrame) -> DataFrame:
+    """Name, 1-based position, SQL type and NULL count of every column of ``df``.
+
+    All NULL counts come from one aggregate over the table; the schema supplies
+    names and types.
+    """
+    fields = df.schema.fields
+    counts = df.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}")
+                      for i, f in enumerate(fields)])
+    entries = [F.struct(F.lit(f.name).alias("column_name"),
+                        F.lit(i + 1).cast("int").alias("ordinal_position"),
+                        F.lit(f.dataType.simpleString()).alias("data_type"),
+                        F.col(f"n{i}").cast("long").alias("null_count"))
+               for i, f in enumerate(fields)]
+    return counts.select(F.inline(F.array(*entries)))

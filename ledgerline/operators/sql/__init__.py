@@ -28,3 +28,8 @@ def reference_sql_names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The complete statement for one query: the warehouse tables, then its body."""
     return _read(BASE).rstrip() + "\n" + _read(name).strip() + "\n"
+
+
+def warehouse_tables_sql() -> str:
+    """The WITH list defining the silver and gold tables, for statements of one's own."""
+    return _read(BASE).rstrip() + "\n"

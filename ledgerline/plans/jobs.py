@@ -380,3 +380,8 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     jobs_here = globals()
     return quality.scorecard({name: (lambda n=name: jobs_here[n](spark, folder))
                               for name in SCORECARD_CHECKS})
+
+
+def column_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of the customer dimension."""
+    return quality.column_inventory(_wh(spark, folder).dim_customers)
