@@ -5,6 +5,8 @@ the six raw tables; each ``<query>.sql`` continues that list (a leading comma
 adds more CTEs) and ends with the query's SELECT.  The statements are written
 in the plain form (global numbering, ``lead`` gaps, separate aggregates) so
 that they check the distributed rewrites of the Spark jobs independently.
+Query files live beside the code of their query: here for the batch
+operators, in :mod:`ledgerline.streaming` for the streaming jobs.
 """
 
 from __future__ import annotations
@@ -12,16 +14,25 @@ from __future__ import annotations
 from importlib import resources
 
 BASE = "warehouse_tables"
+PACKAGES = (__name__, "ledgerline.streaming")
+
+
+def _files(package: str):
+    return [p for p in resources.files(package).iterdir() if p.name.endswith(".sql")]
 
 
 def _read(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for package in PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise KeyError(f"no reference SQL named {name}")
 
 
 def reference_sql_names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    names = [p.name[:-4] for p in resources.files(__name__).iterdir()
-             if p.name.endswith(".sql") and p.name != f"{BASE}.sql"]
+    names = {p.name[:-4] for package in PACKAGES for p in _files(package)}
+    names.discard(BASE)
     return sorted(names)
 
 

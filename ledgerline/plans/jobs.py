@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline import streaming
 from ledgerline.operators import explore, quality, reports, trends
 from ledgerline.plans.warehouse import open_warehouse
+from ledgerline.session import scratch_path
 
 
 def _wh(spark: SparkSession, folder: str):
@@ -385,3 +387,26 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def column_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of the customer dimension."""
     return quality.column_inventory(_wh(spark, folder).dim_customers)
+
+
+# Streaming --------------------------------------------------------------------
+
+RAW_SALES_FILE = "crm_sales_details.parquet"
+
+
+def stream_sales_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales file of ``folder`` read as a stream into a silver sales sink."""
+    sink = scratch_path(spark, "stream-silver-sales")
+    streaming.run_sales_to_silver(
+        streaming.read_sales_stream(spark, folder, RAW_SALES_FILE), sink,
+        scratch_path(spark, "stream-silver-sales-checkpoint"))
+    return spark.read.parquet(sink)
+
+
+def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals kept up to date from the raw sales file read as a stream."""
+    sink = scratch_path(spark, "stream-monthly-sales")
+    streaming.run_monthly_sales(
+        streaming.read_sales_stream(spark, folder, RAW_SALES_FILE), sink,
+        scratch_path(spark, "stream-monthly-sales-checkpoint"))
+    return streaming.read_monthly_sales(spark, sink)
