@@ -35,15 +35,22 @@ SILVER_TABLES = ("silver_customers", "silver_products", "silver_sales",
                  "silver_demographics", "silver_locations", "silver_categories")
 
 
-def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
-    """Newest row per customer id, trimmed names and standard code labels.
+CUSTOMER_TIES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
-    Rows without an id are dropped.  A NULL create date loses to any date; ties
-    go to the row that sorts first on the raw key, names and codes.
+
+def latest_customer_rows(crm_cust_info: DataFrame) -> DataFrame:
+    """The raw row kept for each customer id (see :func:`silver_customers`).
+
+    The choice is a ``min`` per id, so it is associative and idempotent:
+    choosing among earlier winners and new rows gives the same winner as
+    choosing among all rows at once.
     """
-    latest = latest_per_key(
-        crm_cust_info, keys=["cst_id"], newest="cst_create_date",
-        ties=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
+    return latest_per_key(crm_cust_info, keys=["cst_id"], newest="cst_create_date",
+                          ties=list(CUSTOMER_TIES))
+
+
+def cleanse_customers(latest: DataFrame, *extra: Column | str) -> DataFrame:
+    """Silver columns of kept raw customer rows, followed by any ``extra`` columns."""
     return latest.select(
         F.col("cst_id").cast("long").alias("cst_id"),
         "cst_key",
@@ -52,9 +59,19 @@ def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
         code_label("cst_marital_status", MARITAL_STATUS_LABELS).alias("cst_marital_status"),
         code_label("cst_gndr", CRM_GENDER_LABELS).alias("cst_gndr"),
         "cst_create_date",
+        *extra,
     )
 
 
+def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
+    """Newest row per customer id, trimmed names and standard code labels.
+
+    Rows without an id are dropped.  A NULL create date loses to any date; ties
+    go to the row that sorts first on the raw key, names and codes.
+    """
+    return cleanse_customers(latest_customer_rows(crm_cust_info))
+
+
 def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     """Every product version with its key split, cost filled, line labelled and
     validity derived: a version ends the day before the next version of the same

@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
-from ledgerline.operators.silver import SILVER_TABLES, build_silver
+from ledgerline.operators.silver import (
+    SILVER_TABLES,
+    build_silver,
+    cleanse_customers,
+    latest_customer_rows,
+)
 from ledgerline.sources.csv_feeds import read_feed
 from ledgerline.sources.raw import read_raw_table
-from ledgerline.sources.schemas import RAW_TABLES
+from ledgerline.sources.schemas import RAW_TABLES, raw_schema
 
 LAYERS = ("bronze", "silver", "gold")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "report_customers",
@@ -248,3 +253,34 @@ def table_inventory(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+CUSTOMER_SOURCE = "source_row"
+
+
+def upsert_silver_customers(spark: SparkSession, layout: WarehouseLayout, batch: DataFrame,
+                            now: dt.datetime | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """Merge a batch of raw customer rows into the stored silver customers.
+
+    The stored table keeps, beside the silver columns, the raw row that won for
+    each id (``source_row``), because the tie rule reads raw values.  The
+    merge picks per id among the stored winners and the batch's rows with the
+    same rule as a full build, so after any sequence of batches the table
+    equals a full rebuild over all rows seen; merging a batch twice changes
+    nothing.  The new table is written to a fresh version and switched in
+    only when complete, so a rerun of an interrupted merge is safe.
+    """
+    run_id = run_id or new_run_id()
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    table = layout.table("silver", "silver_customers")
+    raw_cols = [f.name for f in raw_schema("crm_cust_info").fields]
+    candidates = batch.select(*raw_cols)
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table)
+        if CUSTOMER_SOURCE not in stored.columns:
+            raise LoadError(f"{table} has no {CUSTOMER_SOURCE}; build it with this job")
+        candidates = candidates.unionByName(stored.select(f"{CUSTOMER_SOURCE}.*"))
+    winners = latest_customer_rows(candidates)
+    merged = _stamp(cleanse_customers(winners, F.struct(*raw_cols).alias(CUSTOMER_SOURCE)), now)
+    return write_layer(spark, layout, "silver", [("silver_customers", lambda: merged)], run_id)
