@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import streaming
-from ledgerline.operators import explore, quality, reports, trends
+from ledgerline.operators import estimates, explore, models, quality, reports, trends
 from ledgerline.plans.warehouse import open_warehouse
 from ledgerline.session import scratch_path
 
@@ -410,3 +410,25 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
         streaming.read_sales_stream(spark, folder, RAW_SALES_FILE), sink,
         scratch_path(spark, "stream-monthly-sales-checkpoint"))
     return streaming.read_monthly_sales(spark, sink)
+
+
+# Estimates and models -----------------------------------------------------------
+
+def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_customers_by_month(_wh(spark, folder).fact_sales)
+
+
+def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_spend_quantiles(_wh(spark, folder).fact_sales)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_kmeans_segments(_wh(spark, folder).fact_sales)
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_risk_model(_wh(spark, folder).fact_sales)
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_sales_forecast(_wh(spark, folder).fact_sales)
