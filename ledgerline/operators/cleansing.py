@@ -110,10 +110,20 @@ def next_start_minus_one(df: DataFrame, keys: Sequence[str], start: str,
 
 
 def parse_int_date(c: str | Column) -> Column:
-    """A yyyymmdd integer to a date; 0, negative, not 8 digits or impossible gives NULL."""
+    """A yyyymmdd integer to a date; 0, negative, not 8 digits or impossible gives NULL.
+
+    Computed with integer arithmetic (year, month and day by division, the
+    day checked against the month's last day) rather than by parsing text:
+    no string is built and no parse failure is raised per row.
+    """
     value = F.col(c) if isinstance(c, str) else c
-    text = value.cast("string")
-    return F.when((value > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    year = int_div(value, F.lit(10000)).cast("int")
+    month = (int_div(value, F.lit(100)) % 100).cast("int")
+    day = (value % 100).cast("int")
+    plausible = value.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
+    month_start = F.when(plausible, F.make_date(year, month, F.lit(1)))
+    return F.when(day <= F.dayofmonth(F.last_day(month_start)),
+                  F.date_add(month_start, day - 1))
 
 
 def parse_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:

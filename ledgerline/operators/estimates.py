@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Relative standard deviation of the distinct-count sketch (HyperLogLog++ with
-#: 2**16 registers).  Small counts fall in the sketch's linear-counting range,
-#: which is close to exact.
-DISTINCT_RSD = 0.005
+#: Size of the distinct-count sketch: a HyperLogLog sketch with 2**16 buckets
+#: has a relative standard error of about 0.4 %, so a 2 % bound is about five
+#: standard errors.  Small counts are kept exactly in the sketch's list mode.
+SKETCH_LG_K = 16
 
 SPEND_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -23,12 +23,17 @@ SPEND_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_customers_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per month of dated sales lines."""
+def approx_customers_by_month(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct buying customers per month of dated sales lines.
+
+    Each map task folds its lines into one HyperLogLog sketch per month; the
+    sketches, not the customer keys, are shuffled and merged, so the cost of
+    the exchange does not grow with the number of customers.
+    """
+    sketch = F.hll_sketch_agg(F.col("customer_key"), lg_k)
     return (fact.where(F.col("order_date").isNotNull())
             .groupBy(F.trunc("order_date", "month").alias("order_month"))
-            .agg(F.approx_count_distinct("customer_key", rsd).cast("double")
-                 .alias("approx_customers"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers"))
             .orderBy("order_month"))
 
 

@@ -27,13 +27,18 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    # The range partitioner samples its input in one job and the checkpoint
+    # reads it in another; keeping the input cached between them computes it
+    # once.  The cache is only a shortcut: the input is deterministic.
+    source = df.persist()
     ranged = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

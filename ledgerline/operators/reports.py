@@ -225,11 +225,12 @@ def count_strictly_below(df: DataFrame, value: str, name: str,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .repartitionByRange(n, F.col(value))
+    distinct = (df.where(F.col(value).isNotNull()).groupBy(value)
+                .agg(F.count(F.lit(1)).alias("_c")).persist())
+    counts = (distinct.repartitionByRange(n, F.col(value))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
+    distinct.unpersist()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.groupBy("_part").agg(F.sum("_c").alias("_t"))
                .select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o")))
