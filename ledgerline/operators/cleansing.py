@@ -112,18 +112,17 @@ def next_start_minus_one(df: DataFrame, keys: Sequence[str], start: str,
 def parse_int_date(c: str | Column) -> Column:
     """A yyyymmdd integer to a date; 0, negative, not 8 digits or impossible gives NULL.
 
-    Computed with integer arithmetic (year, month and day by division, the
-    day checked against the month's last day) rather than by parsing text:
-    no string is built and no parse failure is raised per row.
+    Year, month and day come from integer division and ``try_make_timestamp_ntz``
+    rejects impossible dates (such as 20130231) with NULL: no text is built or
+    parsed per row, and the expression stays small enough for generated code
+    even when a filter refers to several parsed dates.
     """
     value = F.col(c) if isinstance(c, str) else c
-    year = int_div(value, F.lit(10000)).cast("int")
-    month = (int_div(value, F.lit(100)) % 100).cast("int")
-    day = (value % 100).cast("int")
-    plausible = value.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
-    month_start = F.when(plausible, F.make_date(year, month, F.lit(1)))
-    return F.when(day <= F.dayofmonth(F.last_day(month_start)),
-                  F.date_add(month_start, day - 1))
+    parts = (int_div(value, F.lit(10000)).cast("int"),
+             (int_div(value, F.lit(100)) % 100).cast("int"),
+             (value % 100).cast("int"))
+    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(value.between(10000101, 99991231), midnight.cast("date"))
 
 
 def parse_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import join_key
 from ledgerline.operators.cleansing import UNKNOWN
-from ledgerline.operators.keys import assign_surrogate_key
+from ledgerline.operators.keys import assign_surrogate_key, has_at_most
 
 #: Largest dimension, in rows, that is shipped whole to every task of a join.
 #: Beyond it the join is a shuffle join, where adaptive execution splits hot keys.
@@ -23,11 +23,6 @@ FACT_SALES_COLUMNS = ("order_number", "product_key", "customer_key", "order_date
                       "shipping_date", "due_date", "sales_amount", "quantity", "price")
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is proven to be at most ``max_rows``."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
@@ -130,7 +125,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     joined = (
         lines.join(broadcast_if_small(prod, max_broadcast_rows), "_pk", "left")
         .join(broadcast_if_small(cust, max_broadcast_rows),
-              lines["sls_cust_id"] == cust["_ck"], "left")
+              F.col("sls_cust_id") == F.col("_ck"), "left")
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
+#: Up to this many rows, numbering or ranking runs as one window in a single
+#: task: sorting that many rows in one place is cheaper than the extra jobs of
+#: the distributed path.  The bound is checked with a bounded count first.
+SINGLE_TASK_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None,
+                         single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Number the rows 1..N in ``order_by`` order (ascending, NULL first).
 
-    A global ``row_number()`` would move every row into one task.  Instead the
+    Up to ``single_task_rows`` rows (proven by a bounded count) one window
+    numbers them.  For more, a global ``row_number()`` would move every row
+    into one task, so instead the
     rows are range-partitioned on the full sort key, sorted within each
     partition and written once to the shared checkpoint folder, which freezes
     the sampled range boundaries and each row's position.  Each partition's row
@@ -24,9 +37,14 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     reads the frozen rows instead of re-sampling the boundaries.
     """
     spark = df.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    if single_task_rows and has_at_most(df, single_task_rows):
+        # Proven small: one window numbers the rows.  The order covers every
+        # column, so only identical rows tie and any numbering of them is the same.
+        return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name),
+                         *df.columns)
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
     # The range partitioner samples its input in one job and the checkpoint
     # reads it in another; keeping the input cached between them computes it
     # once.  The cache is only a shortcut: the input is deterministic.

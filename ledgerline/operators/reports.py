@@ -20,6 +20,7 @@ from ledgerline.functions import (
     ratio2,
     year_diff,
 )
+from ledgerline.operators.keys import SINGLE_TASK_ROWS, has_at_most
 from ledgerline.session import checkpoint_root
 
 
@@ -212,21 +213,31 @@ def customer_health(fact: DataFrame, cust: DataFrame, prod: DataFrame, min_sales
 
 
 def count_strictly_below(df: DataFrame, value: str, name: str,
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None,
+                         single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``name``: the number of rows of ``df`` whose ``value`` is strictly smaller.
 
-    Exact and distributed: rows are first counted per distinct value (a
-    partial aggregate), the counts are range-partitioned on the value and
+    Rows are first counted per distinct value (a partial aggregate).  When
+    there are at most ``single_task_rows`` distinct values (a bounded count
+    proves it), one running sum over them is broadcast back.  Otherwise the
+    counts are range-partitioned on the value and
     frozen with a checkpoint, each partition's total becomes an offset (one
     small row per partition, broadcast), and a running sum inside each
     partition completes the count.  The counts are joined back on the value.
     Equal values get equal counts.  NULL values get NULL.
     """
     spark = df.sparkSession
+    distinct = (df.where(F.col(value).isNotNull()).groupBy(value)
+                .agg(F.count(F.lit(1)).alias("_c")))
+    if single_task_rows and has_at_most(distinct, single_task_rows):
+        # Proven few distinct values: one running sum over them, broadcast back.
+        upto = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        below = distinct.select(value, F.coalesce(F.sum("_c").over(upto), F.lit(0))
+                                .cast("long").alias(name))
+        return df.join(F.broadcast(below), value, "left")
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = (df.where(F.col(value).isNotNull()).groupBy(value)
-                .agg(F.count(F.lit(1)).alias("_c")).persist())
+    distinct = distinct.persist()
     counts = (distinct.repartitionByRange(n, F.col(value))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -17,8 +17,9 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     rows = [(rng.choice([None, *range(50)]), rng.choice([None, "a", "b", "c"]), i % 3)
             for i in range(2000)]
     df = spark.createDataFrame(rows, "k int, s string, x int")
-    for parts in (1, 3, 16):
-        keyed = assign_surrogate_key(df, ["k", "s", "x"], "key", num_partitions=parts)
+    for parts, single in ((1, 0), (3, 0), (16, 0), (8, 100_000)):
+        keyed = assign_surrogate_key(df, ["k", "s", "x"], "key", num_partitions=parts,
+                                     single_task_rows=single)
         got = sorted((r.key, r.k, r.s, r.x) for r in keyed.collect())
         assert [g[0] for g in got] == list(range(1, len(rows) + 1))
 
@@ -31,11 +32,13 @@ def test_count_strictly_below_matches_brute_force(spark):
     rng = random.Random(3)
     values = [rng.choice([None, *range(-5, 30)]) for _ in range(500)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = {r.id: r.w for r in count_strictly_below(df, "v", "w", num_partitions=4).collect()}
     present = [v for v in values if v is not None]
-    for i, v in enumerate(values):
-        want = None if v is None else sum(1 for u in present if u < v)
-        assert got[i] == want
+    for single in (0, 100_000):
+        got = {r.id: r.w for r in count_strictly_below(df, "v", "w", num_partitions=4,
+                                                       single_task_rows=single).collect()}
+        for i, v in enumerate(values):
+            want = None if v is None else sum(1 for u in present if u < v)
+            assert got[i] == want
 
 
 def test_order_cadence_telescopes(spark):
