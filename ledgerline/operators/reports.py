@@ -191,19 +191,28 @@ def customer_health(fact: DataFrame, cust: DataFrame, prod: DataFrame, min_sales
     """Churn-risk report: how far each high-value customer is past their usual
     order cadence, banded, with their favourite product.
 
-    The joins start from the small high-value result; the fact is read by the
-    three building blocks, each of which aggregates it first.
+    One aggregate per customer yields the spend, the last order date and the
+    cadence together (the same measures as :func:`high_value_customers` and
+    :func:`order_cadence`); one aggregate per (customer, product) yields the
+    favourite.  The joins then start from the small high-value result.
     """
-    hv = high_value_customers(fact, min_sales, as_of).where(F.col("customer_key").isNotNull())
+    per_key = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.sum("sales_amount").cast("long").alias("total_customer_sales"),
+        F.max("order_date").alias("_last"),
+        F.min("order_date").alias("_first"),
+        F.count_distinct(F.struct("order_number", "order_date")).alias("_n"))
+    hv = per_key.where(F.col("total_customer_sales") >= min_sales).select(
+        "customer_key", "total_customer_sales",
+        F.datediff(as_date(as_of), F.col("_last")).cast("int").alias("days_since_last_order"),
+        ratio2(F.coalesce(F.datediff(F.col("_last"), F.col("_first")), F.lit(0)), F.col("_n") - 1)
+        .alias("average_order_duration"))
     fav = favourite_product(fact, hv)
-    cadence = order_cadence(fact, hv)
     names = cust.select("customer_key",
                         full_name("first_name", "last_name").alias("customer_name"))
     products = prod.select("product_key", F.col("product_name").alias("customer_fav_product"))
     aod = F.col("average_order_duration")
     gone = F.when(aod != 0, F.floor((F.col("days_since_last_order") - aod) / aod * 100))
-    joined = (hv.join(names, "customer_key").join(fav, "customer_key")
-              .join(products, "product_key").join(cadence, "customer_key"))
+    joined = hv.join(names, "customer_key").join(fav, "customer_key").join(products, "product_key")
     return joined.select(
         "customer_key", "customer_name", "product_key", "customer_fav_product",
         "product_sale_percentage", "days_since_last_order", "average_order_duration",
