@@ -169,3 +169,50 @@ def remove_all(c: str | Column, text: str) -> Column:
 def null_future_dates(c: str, now: dt.date | str | Column | None = None) -> Column:
     """A date after ``now`` becomes NULL; very old dates stay."""
     return F.when(F.col(c) <= as_date(now), F.col(c))
+
+
+# DataFrame-level forms of the steps above, for composing with ``DataFrame.transform``.
+
+def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: str,
+                 ties: Sequence[str] = ()) -> DataFrame:
+    """Newest row per key by ``order_by`` (NULL loses), NULL keys dropped."""
+    return latest_per_key(df, keys, order_by, ties)
+
+
+def standardize_codes(df: DataFrame, col: str, mapping: Mapping[str, str],
+                      default: str = UNKNOWN) -> DataFrame:
+    """Replace a code column by its label (closed mapping on the trimmed upper-cased code)."""
+    return df.withColumn(col, code_label(col, mapping, default))
+
+
+def standardize_country(df: DataFrame, col: str,
+                        mapping: Mapping[str, str] = COUNTRY_NAMES) -> DataFrame:
+    """Replace a country column by its expanded name (open mapping)."""
+    return df.withColumn(col, country_name(col, mapping))
+
+
+def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end: str = "prd_end_dt",
+                    order: Sequence[str] = ("prd_id",)) -> DataFrame:
+    """Set ``end`` to the day before the next version's ``start`` within ``keys``."""
+    return df.withColumn(end, next_start_minus_one(df, keys, start, order))
+
+
+def normalize_keys(df: DataFrame, col: str, strip: str | None = None,
+                   remove: str | None = None) -> DataFrame:
+    """Align ids: strip one leading prefix (case ignored) and/or remove a text everywhere."""
+    value = F.col(col)
+    if strip:
+        value = strip_prefix(value, strip)
+    if remove:
+        value = remove_all(value, remove)
+    return df.withColumn(col, value)
+
+
+def parse_int_date_strict(c: str | Column) -> Column:
+    """Like :func:`parse_int_date`, but an eight-digit value that is not a real
+    calendar date fails the query instead of becoming NULL."""
+    value = F.col(c) if isinstance(c, str) else c
+    parsed = parse_int_date(value)
+    impossible = value.between(10000101, 99991231) & parsed.isNull()
+    return F.when(impossible, F.raise_error(
+        F.concat(F.lit("impossible yyyymmdd date: "), value.cast("string")))).otherwise(parsed)

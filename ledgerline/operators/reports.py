@@ -24,23 +24,29 @@ from ledgerline.operators.keys import SINGLE_TASK_ROWS, has_at_most
 from ledgerline.session import checkpoint_root
 
 
-def age_band(age: Column) -> Column:
-    return (F.when(age < 20, F.lit("Below 20"))
-            .when(age.between(20, 29), F.lit("20-29"))
-            .when(age.between(30, 39), F.lit("30-39"))
-            .when(age.between(40, 49), F.lit("40-49"))
-            .otherwise(F.lit("50 and Above")))
+def age_band(age: Column, unknown_label: str | None = None) -> Column:
+    """Age band; a NULL age falls in the oldest band unless ``unknown_label`` is given."""
+    bands = [(age < 20, "Below 20"), (age.between(20, 29), "20-29"),
+             (age.between(30, 39), "30-39"), (age.between(40, 49), "40-49")]
+    if unknown_label is not None:
+        bands.insert(0, (age.isNull(), unknown_label))
+    expr = F.when(bands[0][0], F.lit(bands[0][1]))
+    for cond, label in bands[1:]:
+        expr = expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit("50 and Above"))
 
 
 def customer_report(fact: DataFrame, cust: DataFrame, as_of: dt.date | str = "2014-01-28",
                     age_as_of: dt.date | str = "2012-01-28", vip_spend: int = 5000,
-                    vip_months: int = 12, short_tenure_label: str | None = None) -> DataFrame:
+                    vip_months: int = 12, short_tenure_label: str | None = None,
+                    unknown_age_label: str | None = None) -> DataFrame:
     """One row per dimension customer: age band, orders, lifespan, recency, tier,
     order value and monthly spend.  Measures are NULL for a customer without
     sales; undated sales count.
 
     ``short_tenure_label`` (for example ``'New'``) labels customers below
-    ``vip_months`` of lifespan instead of calling them Regular.
+    ``vip_months`` of lifespan instead of calling them Regular;
+    ``unknown_age_label`` labels an unknown age instead of the oldest band.
     """
     as_of_c, age_c = as_date(as_of), as_date(age_as_of)
     per_key = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
@@ -69,7 +75,7 @@ def customer_report(fact: DataFrame, cust: DataFrame, as_of: dt.date | str = "20
         "customer_id",
         full_name("first_name", "last_name").alias("customer_full_name"),
         age.cast("int").alias("age_in_years"),
-        age_band(age).alias("age_segment"),
+        age_band(age, unknown_age_label).alias("age_segment"),
         "total_orders",
         "date_of_last_order",
         lifespan.cast("int").alias("customer_lifespan"),

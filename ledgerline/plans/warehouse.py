@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators.silver import build_silver
-from ledgerline.session import scratch_path
+from ledgerline.session import scratch_path, session_id
 from ledgerline.sources.raw import read_raw_tables
 
 
@@ -77,6 +77,21 @@ class Warehouse:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "fact_sales": self.fact_sales}
 
+    def publish_views(self, prefix: str = "") -> list[str]:
+        """Register the silver and gold tables and the two reports as temporary views.
+
+        The gold tables are the materialized ones; the reports stay views over
+        them, computed when read.  Returns the view names.
+        """
+        from ledgerline.operators import reports
+
+        frames = {**self.silver, **self.gold(),
+                  "report_customers": reports.customer_report(self.fact_sales, self.dim_customers),
+                  "report_products": reports.product_report(self.fact_sales, self.dim_products)}
+        for name, df in frames.items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in frames]
+
 
 _OPEN: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
@@ -90,7 +105,7 @@ def open_warehouse(spark: SparkSession, folder: str,
     queries against a published warehouse do.
     """
     day = str(now) if now is not None else dt.date.today().isoformat()
-    key = (spark.sparkContext.applicationId, folder, day)
+    key = (session_id(spark), folder, day)
     with _LOCK:
         wh = _OPEN.get(key)
         if wh is None:

@@ -42,7 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder of its own, because a machine-local folder is not shared by the
     executors of a real cluster.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session: the server owns the checkpoint folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder") from None
+        return configured
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
@@ -57,6 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def session_id(spark: SparkSession) -> str:
+    """An identifier of the running application or remote session."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return str(getattr(spark, "session_id", id(spark)))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark)

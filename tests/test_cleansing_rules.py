@@ -137,3 +137,34 @@ def test_month_boundaries(spark):
 def test_cost_bands(spark, cost, band):
     df = spark.createDataFrame([(cost,)], "c long")
     assert df.select(trends.cost_band(F.col("c"))).first()[0] == band
+
+
+def test_dataframe_level_steps(spark):
+    df = spark.createDataFrame([(1, "NAS-CU-1", " m ", D(2020, 1, 1)), (1, "x", "f", D(2021, 1, 1)),
+                                (None, "y", "m", D(2022, 1, 1))],
+                               "id int, cid string, g string, d date")
+    out = (df.transform(lambda d: cleansing.dedup_latest(d, ["id"], "d"))
+           .transform(lambda d: cleansing.standardize_codes(d, "g", cleansing.CRM_GENDER_LABELS)))
+    assert [(r.id, r.cid, r.g) for r in out.collect()] == [(1, "x", "Female")]
+    keys = cleansing.normalize_keys(df, "cid", strip="NAS", remove="-")
+    assert [r.cid for r in keys.collect()] == ["CU1", "x", "y"]
+    countries = cleansing.standardize_country(
+        spark.createDataFrame([(" de",), ("",)], "c string"), "c")
+    assert [r.c for r in countries.collect()] == ["Germany", "N/A"]
+
+
+def test_strict_dates_fail_on_impossible_values(spark):
+    ok = spark.createDataFrame([(20130228,), (0,), (None,)], "v int")
+    assert [r[0] for r in ok.select(cleansing.parse_int_date_strict("v")).collect()] == \
+        [D(2013, 2, 28), None, None]
+    bad = spark.createDataFrame([(20130231,)], "v int")
+    with pytest.raises(Exception, match="impossible yyyymmdd date"):
+        bad.select(cleansing.parse_int_date_strict("v")).collect()
+
+
+def test_age_bands(spark):
+    from ledgerline.operators.reports import age_band
+    df = spark.createDataFrame([(19,), (20,), (49,), (50,), (None,)], "a int")
+    assert [r[0] for r in df.select(age_band(F.col("a"))).collect()] == \
+        ["Below 20", "20-29", "40-49", "50 and Above", "50 and Above"]
+    assert df.select(age_band(F.col("a"), "Unknown")).collect()[-1][0] == "Unknown"

@@ -37,3 +37,10 @@ def test_fact_is_aggregated_before_joining_a_dimension(spark, sf0001):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join LeftOuter")
     assert "Aggregate [product_key" in text[join_at:]
+
+
+def test_views_publish_gold_and_reports(spark, sf0001):
+    names = open_warehouse(spark, sf0001).publish_views(prefix="v_")
+    assert "v_report_customers" in names and "v_fact_sales" in names
+    keys = spark.sql("SELECT count(*), count(DISTINCT customer_key) FROM v_report_customers").first()
+    assert keys[0] == keys[1] == spark.table("v_dim_customers").count()
