@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
+from ledgerline.plans.warehouse import spread_if_few_files
 from ledgerline.operators.silver import (
     SILVER_TABLES,
     build_silver,
@@ -194,8 +195,9 @@ def publish_gold(spark: SparkSession, layout: WarehouseLayout,
             silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])),
         ("dim_products", lambda: gold_ops.dim_products(
             silver["silver_products"], silver["silver_categories"])),
-        ("fact_sales", lambda: gold_ops.fact_sales(
-            silver["silver_sales"], written("dim_products"), written("dim_customers"))),
+        ("fact_sales", lambda: spread_if_few_files(gold_ops.fact_sales(
+            silver["silver_sales"], written("dim_products"), written("dim_customers")),
+            silver["silver_sales"])),
         ("report_customers", lambda: reports.customer_report(
             written("fact_sales"), written("dim_customers"))),
         ("report_products", lambda: reports.product_report(

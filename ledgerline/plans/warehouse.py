@@ -22,6 +22,28 @@ from ledgerline.session import scratch_path, session_id
 from ledgerline.sources.raw import read_raw_tables
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_if_few_files(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread ``df`` over the session's parallelism when ``source`` has fewer input
+    files than that.
+
+    A table written from a handful of files is itself a handful of files, and
+    every later scan of it runs in that many tasks.  Only then is a round-robin
+    shuffle added before the write; a source of many files (every large table)
+    is written as it is partitioned, without an extra exchange.
+    """
+    parallelism = default_parallelism(df.sparkSession)
+    if len(source.inputFiles()) < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, purpose)
@@ -70,8 +92,11 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self._keep(gold_ops.fact_sales(
-            self.silver["silver_sales"], self.dim_products, self.dim_customers), "fact_sales")
+        fact = gold_ops.fact_sales(
+            self.silver["silver_sales"], self.dim_products, self.dim_customers)
+        if self.materialize_gold:
+            fact = spread_if_few_files(fact, self.raw["crm_sales_details"])
+        return self._keep(fact, "fact_sales")
 
     def gold(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
