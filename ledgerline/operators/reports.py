@@ -230,41 +230,63 @@ def customer_health(fact: DataFrame, cust: DataFrame, prod: DataFrame, min_sales
 def count_strictly_below(df: DataFrame, value: str, name: str,
                          num_partitions: int | None = None,
                          single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``name``: the number of rows of ``df`` whose ``value`` is strictly smaller.
-
-    Rows are first counted per distinct value (a partial aggregate).  When
-    there are at most ``single_task_rows`` distinct values (a bounded count
-    proves it), one running sum over them is broadcast back.  Otherwise the
-    counts are range-partitioned on the value and
-    frozen with a checkpoint, each partition's total becomes an offset (one
-    small row per partition, broadcast), and a running sum inside each
-    partition completes the count.  The counts are joined back on the value.
-    Equal values get equal counts.  NULL values get NULL.
+    """Add ``name``: the number of rows of ``df`` whose ``value`` is strictly smaller."""
+    return count_strictly_below_each(df, {name: value}, num_partitions, single_task_rows)
+
+
+def count_strictly_below_each(df: DataFrame, columns: dict[str, str],
+                              num_partitions: int | None = None,
+                              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """For each ``name: value`` pair add ``name``, the number of rows of ``df``
+    whose integral ``value`` is strictly smaller.  Equal values get equal
+    counts; NULL values get NULL.
+
+    The rows are counted per (measure, distinct value) in one partial
+    aggregate.  When there are at most ``single_task_rows`` such pairs (a
+    bounded count proves it), a running sum per measure over them is broadcast
+    back.  Otherwise the pairs are range-partitioned, frozen with a checkpoint,
+    each partition's total per measure becomes an offset (a few rows per
+    partition, broadcast) and a running sum inside each partition completes
+    the count.  Each measure is then joined back on its value.
     """
     spark = df.sparkSession
-    distinct = (df.where(F.col(value).isNotNull()).groupBy(value)
-                .agg(F.count(F.lit(1)).alias("_c")))
-    if single_task_rows and has_at_most(distinct, single_task_rows):
-        # Proven few distinct values: one running sum over them, broadcast back.
-        upto = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        below = distinct.select(value, F.coalesce(F.sum("_c").over(upto), F.lit(0))
-                                .cast("long").alias(name))
-        return df.join(F.broadcast(below), value, "left")
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = distinct.persist()
-    counts = (distinct.repartitionByRange(n, F.col(value))
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    distinct.unpersist()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.groupBy("_part").agg(F.sum("_c").alias("_t"))
-               .select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o")))
-    inside = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = (counts.join(F.broadcast(offsets), "_part")
-             .select(value, (F.col("_o") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-                     .cast("long").alias(name)))
-    return df.join(below, value, "left")
+    names = list(columns)
+    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), F.col(columns[n]).cast("long").alias("_v"))
+                      for i, n in enumerate(names)])
+    counts = (df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
+              .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    if single_task_rows and has_at_most(counts, single_task_rows):
+        upto = Window.partitionBy("_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        below = counts.select("_m", "_v", F.coalesce(F.sum("_c").over(upto), F.lit(0))
+                              .cast("long").alias("_w"))
+        small = True
+    else:
+        checkpoint_root(spark)
+        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        source = counts.persist()
+        ranged = (source.repartitionByRange(n, F.col("_m"), F.col("_v"))
+                  .withColumn("_part", F.spark_partition_id())
+                  .checkpoint(eager=True))
+        source.unpersist()
+        earlier = Window.partitionBy("_m").orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)
+        offsets = (ranged.groupBy("_m", "_part").agg(F.sum("_c").alias("_t"))
+                   .select("_m", "_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0))
+                           .alias("_o")))
+        inside = Window.partitionBy("_part", "_m").orderBy("_v").rowsBetween(
+            Window.unboundedPreceding, -1)
+        below = (ranged.join(F.broadcast(offsets), ["_m", "_part"])
+                 .select("_m", "_v", (F.col("_o") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+                         .cast("long").alias("_w")))
+        small = False
+    out = df
+    for i, name in enumerate(names):
+        table = below.where(F.col("_m") == i).select(
+            F.col("_v").alias(f"_v{i}"), F.col("_w").alias(name))
+        table = F.broadcast(table) if small else table
+        out = out.join(table, F.col(columns[name]).cast("long") == F.col(f"_v{i}"), "left") \
+            .drop(f"_v{i}")
+    return out
 
 
 def rfm_scores(fact: DataFrame, as_of: dt.date | str = "2014-02-01") -> DataFrame:
@@ -284,10 +306,9 @@ def rfm_scores(fact: DataFrame, as_of: dt.date | str = "2014-02-01") -> DataFram
                 F.datediff(as_date(as_of), F.col("_last")).cast("int").alias("recency_days"),
                 "frequency", "monetary"))
     # Worse recency is a larger gap: count the rows below on the negated value.
-    ranked = per_key.withColumn("_neg_recency", -F.col("recency_days"))
-    ranked = count_strictly_below(ranked, "_neg_recency", "_w_r")
-    ranked = count_strictly_below(ranked, "frequency", "_w_f")
-    ranked = count_strictly_below(ranked, "monetary", "_w_m")
+    ranked = count_strictly_below_each(
+        per_key.withColumn("_neg_recency", -F.col("recency_days")),
+        {"_w_r": "_neg_recency", "_w_f": "frequency", "_w_m": "monetary"})
     total = per_key.select(F.count(F.lit(1))).scalar()
 
     def score(w: str) -> Column:

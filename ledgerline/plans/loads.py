@@ -197,7 +197,7 @@ def publish_gold(spark: SparkSession, layout: WarehouseLayout,
             silver["silver_products"], silver["silver_categories"])),
         ("fact_sales", lambda: spread_if_few_files(gold_ops.fact_sales(
             silver["silver_sales"], written("dim_products"), written("dim_customers")),
-            silver["silver_sales"])),
+            silver["silver_sales"], "order_number", "product_key")),
         ("report_customers", lambda: reports.customer_report(
             written("fact_sales"), written("dim_customers"))),
         ("report_products", lambda: reports.product_report(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +30,19 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_few_files(df: DataFrame, source: DataFrame) -> DataFrame:
+def spread_if_few_files(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     """Spread ``df`` over the session's parallelism when ``source`` has fewer input
     files than that.
 
     A table written from a handful of files is itself a handful of files, and
-    every later scan of it runs in that many tasks.  Only then is a round-robin
-    shuffle added before the write; a source of many files (every large table)
-    is written as it is partitioned, without an extra exchange.
+    every later scan of it runs in that many tasks.  Only then is a shuffle
+    added before the write, hashed on ``keys`` (no sort is needed, unlike a
+    round-robin spread); a source of many files (every large table) is written
+    as it is partitioned, without an extra exchange.
     """
     parallelism = default_parallelism(df.sparkSession)
     if len(source.inputFiles()) < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
     return df
 
 
@@ -90,12 +92,21 @@ class Warehouse:
         return self._keep(gold_ops.dim_products(s["silver_products"], s["silver_categories"]),
                           "dim_products")
 
+    def build_dimensions(self) -> None:
+        """Materialize both dimensions; they are independent, so as two concurrent jobs."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for future in [pool.submit(lambda: self.dim_customers),
+                           pool.submit(lambda: self.dim_products)]:
+                future.result()
+
     @cached_property
     def fact_sales(self) -> DataFrame:
+        self.build_dimensions()
         fact = gold_ops.fact_sales(
             self.silver["silver_sales"], self.dim_products, self.dim_customers)
         if self.materialize_gold:
-            fact = spread_if_few_files(fact, self.raw["crm_sales_details"])
+            fact = spread_if_few_files(fact, self.raw["crm_sales_details"],
+                                       "order_number", "product_key")
         return self._keep(fact, "fact_sales")
 
     def gold(self) -> dict[str, DataFrame]:

@@ -76,3 +76,18 @@ def test_rfm_scores_match_rank_formula(spark):
     expect = {r.customer_key: "".join(str(1 + 5 * x // r.n) for x in (r.wr, r.wf, r.wm))
               for r in brute.collect()}
     assert {r.customer_key: r.rfm_cell for r in got.collect()} == expect
+
+
+def test_count_strictly_below_each_on_both_paths(spark):
+    from ledgerline.operators.reports import count_strictly_below_each
+
+    rng = random.Random(9)
+    rows = [(i, rng.choice([None, *range(40)]), rng.randrange(-3, 500)) for i in range(700)]
+    df = spark.createDataFrame(rows, "id int, a int, b long")
+    for single in (0, 100_000):
+        got = {r.id: (r.wa, r.wb) for r in count_strictly_below_each(
+            df, {"wa": "a", "wb": "b"}, num_partitions=5, single_task_rows=single).collect()}
+        for i, a, b in rows:
+            want_a = None if a is None else sum(1 for _, x, _ in rows if x is not None and x < a)
+            want_b = sum(1 for _, _, y in rows if y < b)
+            assert got[i] == (want_a, want_b)
