@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, join_key
-from ledgerline.operators.cleansing import category_code, product_number, strip_prefix
+from ledgerline.operators.cleansing import (
+    category_code,
+    parse_int_date,
+    product_number,
+    strip_prefix,
+)
 from ledgerline.operators.gold import (
     broadcast_if_small,
     current_product_rows,
@@ -131,10 +136,28 @@ def _int_dates(sales: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
+def bad_int_date_format(value: Column) -> Column:
+    return (value <= 0) | (F.length(value.cast("string")) != 8)
+
+
+def outside_int_date_range(value: Column, lo: int = 19900612, hi: int = 20261015) -> Column:
+    return (value < lo) | (value > hi)
+
+
+def order_out_of_sequence(order: Column, ship: Column, due: Column) -> Column:
+    return (order >= ship) | (order >= due)
+
+
+def inconsistent_amounts(s: Column, q: Column, p: Column) -> Column:
+    product = q.cast("long") * p.cast("long")
+    return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+            | (s.cast("long") != product))
+
+
 def check_int_date_format(sales: DataFrame, cols: Sequence[str] = INT_DATE_COLUMNS) -> DataFrame:
     """Integer dates that are zero, negative or not eight digits; 0 shows as NULL."""
     long = _int_dates(sales, cols)
-    bad = (F.col("value") <= 0) | (F.length(F.col("value").cast("string")) != 8)
+    bad = bad_int_date_format(F.col("value"))
     return long.where(bad).select(
         "date_column", F.nullif(F.col("value"), F.lit(0)).cast("int").alias("bad_value"))
 
@@ -143,26 +166,64 @@ def check_int_date_range(sales: DataFrame, cols: Sequence[str] = INT_DATE_COLUMN
                          lo: int = 19900612, hi: int = 20261015) -> DataFrame:
     """Integer dates outside [lo, hi], compared as numbers; 0 shows as NULL."""
     long = _int_dates(sales, cols)
-    return long.where((F.col("value") < lo) | (F.col("value") > hi)).select(
+    return long.where(outside_int_date_range(F.col("value"), lo, hi)).select(
         "date_column", F.nullif(F.col("value"), F.lit(0)).cast("int").alias("bad_value"))
 
 
 def check_order_sequence(sales: DataFrame) -> DataFrame:
     """Cleansed lines whose order date is on or after the ship or due date."""
-    order = F.col("sls_order_dt")
-    return sales.where((order >= F.col("sls_ship_dt")) | (order >= F.col("sls_due_dt")))
+    return sales.where(order_out_of_sequence(
+        F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")))
 
 
 def check_sales_consistency(sales: DataFrame) -> DataFrame:
     """Distinct raw (amount, quantity, price) triples breaking amount = quantity x price
     or holding a missing or non-positive value."""
-    s, q, p = (F.col(c) for c in ("sls_sales", "sls_quantity", "sls_price"))
-    product = q.cast("long") * p.cast("long")
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-           | (s.cast("long") != product))
+    bad = inconsistent_amounts(*(F.col(c) for c in ("sls_sales", "sls_quantity", "sls_price")))
     return sales.where(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
 
 
+def sales_line_check_counts(sales: DataFrame, products: DataFrame,
+                            customers: DataFrame) -> DataFrame:
+    """Violation counts of the six checks over raw sales lines in one pass.
+
+    Equal to counting the rows of :func:`check_int_date_format`,
+    :func:`check_int_date_range`, :func:`check_order_sequence` (on the
+    cleansed dates), :func:`check_sales_consistency`, :func:`check_sales_product`
+    and :func:`check_sales_customer`, but the largest table is scanned once:
+    the two key lookups are left joins against the distinct reference keys
+    (broadcast behind a row-count check), and the counts are one aggregate.
+    Returns ``(check_name, violations)`` rows.
+    """
+    prod_keys = (products.select(join_key("prd_key").alias("_pk"))
+                 .where(F.col("_pk").isNotNull()).distinct().withColumn("_has_p", F.lit(True)))
+    cust_keys = (customers.select(F.col("cst_id").alias("_ck"))
+                 .where(F.col("_ck").isNotNull()).distinct().withColumn("_has_c", F.lit(True)))
+    lines = sales.withColumn("_probe_p", join_key("sls_prd_key"))
+    flagged = (lines.join(broadcast_if_small(prod_keys), F.col("_probe_p") == F.col("_pk"), "left")
+               .join(broadcast_if_small(cust_keys), F.col("sls_cust_id") == F.col("_ck"), "left"))
+
+    def per_column(pred) -> Column:
+        return sum((F.col(c).isNotNull() & pred(F.col(c))).cast("long") for c in INT_DATE_COLUMNS)
+
+    dates = [parse_int_date(c) for c in INT_DATE_COLUMNS]
+    s, q, p = (F.col(c) for c in ("sls_sales", "sls_quantity", "sls_price"))
+    counts = flagged.agg(
+        F.sum(per_column(bad_int_date_format)).alias("check_int_date_format"),
+        F.sum(per_column(outside_int_date_range)).alias("check_int_date_range"),
+        F.count_if(order_out_of_sequence(*dates)).alias("check_order_sequence"),
+        F.count_distinct(F.when(inconsistent_amounts(s, q, p), F.struct(s, q, p)))
+        .alias("check_sales_consistency"),
+        F.count_if(F.col("_probe_p").isNotNull() & F.col("_has_p").isNull())
+        .alias("check_sales_product"),
+        F.count_if(F.col("sls_cust_id").isNotNull() & F.col("_has_c").isNull())
+        .alias("check_sales_customer"),
+    )
+    names = counts.columns
+    counts = counts.select([F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names])
+    return counts.unpivot([], names, "check_name", "violations")
+
+
 def check_demographics_customer(demographics: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw ERP demographic rows whose aligned id matches no cleansed customer number."""
     probe = demographics.withColumn("cid", strip_prefix("cid", "NAS"))
@@ -217,15 +278,19 @@ def check_fact_integrity(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> D
     return joined.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*fact.columns)
 
 
-def scorecard(checks: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+def scorecard(checks: dict[str, Callable[[], DataFrame]],
+              counted: Sequence[DataFrame] = ()) -> DataFrame:
     """One row per check: its violation count and whether it passed.
 
-    The per-check counts are unioned into one plan, so a single action runs
-    every check over the same input frames.
+    ``checks`` build offending-row frames that are counted here; ``counted``
+    are frames already holding ``(check_name, violations)`` rows.  Everything
+    is unioned into one plan, so a single action runs every check over the
+    same input frames.
     """
     parts = [build().agg(F.count(F.lit(1)).alias("violations"))
              .select(F.lit(name).alias("check_name"), "violations")
              for name, build in checks.items()]
+    parts += [df.select("check_name", F.col("violations").cast("long")) for df in counted]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -9,6 +9,7 @@ defaults of the underlying operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import streaming
 from ledgerline.operators import estimates, explore, models, quality, reports, trends
@@ -377,11 +378,26 @@ SCORECARD_CHECKS = (
 )
 
 
+#: Checks over raw sales lines whose counts come from one fused pass.
+SALES_LINE_CHECKS = ("check_int_date_format", "check_int_date_range", "check_order_sequence",
+                     "check_sales_consistency", "check_sales_product", "check_sales_customer")
+
+
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data-quality check over one warehouse snapshot, counted in one job."""
+    """Every data-quality check over one warehouse snapshot, counted in one job.
+
+    The six checks over raw sales lines are counted in a single pass over
+    that table; the others are counted from their offending rows.
+    """
+    wh = _wh(spark, folder)
     jobs_here = globals()
-    return quality.scorecard({name: (lambda n=name: jobs_here[n](spark, folder))
-                              for name in SCORECARD_CHECKS})
+    fused = quality.sales_line_check_counts(
+        wh.raw["crm_sales_details"], wh.silver["silver_products"], wh.silver["silver_customers"])
+    card = quality.scorecard({name: (lambda n=name: jobs_here[n](spark, folder))
+                              for name in SCORECARD_CHECKS if name not in SALES_LINE_CHECKS},
+                             [fused])
+    order = F.array_position(F.array(*[F.lit(n) for n in SCORECARD_CHECKS]), F.col("check_name"))
+    return card.orderBy(order)
 
 
 def column_inventory(spark: SparkSession, folder: str) -> DataFrame:
