@@ -44,3 +44,12 @@ def test_views_publish_gold_and_reports(spark, sf0001):
     assert "v_report_customers" in names and "v_fact_sales" in names
     keys = spark.sql("SELECT count(*), count(DISTINCT customer_key) FROM v_report_customers").first()
     assert keys[0] == keys[1] == spark.table("v_dim_customers").count()
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from ledgerline.__main__ import job_names, main
+
+    names = job_names()
+    assert {"customer_health", "quality_scorecard", "fact_sales"} <= set(names)
+    assert main(["run", "top_products", sf0001, "--show", "3"]) == 0
+    assert "product_ranking" in capsys.readouterr().out
