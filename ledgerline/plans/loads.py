@@ -244,7 +244,10 @@ def table_inventory(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
         if not spark.catalog.databaseExists(namespace):
             continue
         for t in spark.catalog.listTables(namespace):
-            kind = "view" if (t.tableType or "").upper() in ("VIEW", "TEMPORARY") else "table"
+            if t.isTemporary:
+                # Session views are listed with every namespace but belong to none.
+                continue
+            kind = "view" if (t.tableType or "").upper() == "VIEW" else "table"
             parts.append(spark.table(f"{namespace}.{t.name}").agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(t.name.lower()).alias("table_name"),
                                  F.lit(kind).alias("table_type"), "row_count"))

@@ -83,8 +83,15 @@ def test_refresh_is_repeatable(spark, tmp_path, layout):
         assert sorted(map(tuple, spark.table(layout.table("gold", t)).collect())) == snapshot[t]
     stamps = spark.table(layout.table("silver", "silver_sales")).select("dwh_create_date").distinct()
     assert [r[0] for r in stamps.collect()] == [now]
+    spark.range(3).createOrReplaceTempView("scratch_view_of_the_session")
+    spark.sql(f"CREATE OR REPLACE VIEW {layout.table('gold', 'big_orders')} AS "
+              f"SELECT * FROM {layout.table('gold', 'fact_sales')} WHERE sales_amount > 100")
     inventory = {(r.layer, r.table_name): r.row_count
                  for r in loads.table_inventory(spark, layout).collect()}
+    kinds = {r.table_name: r.table_type for r in loads.table_inventory(spark, layout).collect()}
+    assert kinds.pop("big_orders") == "view" and set(kinds.values()) == {"table"}
+    assert ("gold", "big_orders") in inventory and ("gold", "scratch_view_of_the_session") not in inventory
+    del inventory[("gold", "big_orders")]
     assert len(inventory) == 17 and inventory[("silver", "silver_customers")] == 2
     audit = loads.read_audit(spark, layout).groupBy("status").count().collect()
     assert {r.status: r["count"] for r in audit} == {"ok": 34}
