@@ -31,15 +31,27 @@ from ledgerline.operators.gold import (
 )
 
 
-def missing_from(probe: DataFrame, probe_key: Column, reference_keys: DataFrame) -> DataFrame:
+def missing_from(probe: DataFrame, probe_key: Column, reference_keys: DataFrame,
+                 null_aware: bool = False) -> DataFrame:
     """Rows of ``probe`` whose non-NULL key matches no reference key.
 
-    ``reference_keys`` has one column of already normalized keys.
+    ``reference_keys`` has one column of already normalized keys.  With
+    ``null_aware`` the result follows SQL's ``NOT IN`` instead: nothing is
+    reported once a reference key is NULL, and every row (NULL probes too)
+    when there are no reference keys.  Both facts come from scalar subqueries
+    over the reference keys, so no row is paired with the whole reference set.
     """
-    refs = (reference_keys.toDF("_ref").where(F.col("_ref").isNotNull()).distinct())
-    probed = probe.withColumn("_probe", probe_key).where(F.col("_probe").isNotNull())
-    return (probed.join(broadcast_if_small(refs), F.col("_probe") == F.col("_ref"), "left_anti")
-            .drop("_probe"))
+    keys = reference_keys.toDF("_ref")
+    refs = keys.where(F.col("_ref").isNotNull()).distinct()
+    probed = probe.withColumn("_probe", probe_key)
+    if not null_aware:
+        probed = probed.where(F.col("_probe").isNotNull())
+    anti = probed.join(broadcast_if_small(refs), F.col("_probe") == F.col("_ref"), "left_anti")
+    if null_aware:
+        total = keys.select(F.count(F.lit(1))).scalar()
+        nulls = keys.select(F.count_if(F.col("_ref").isNull())).scalar()
+        anti = anti.where((total == 0) | ((nulls == 0) & F.col("_probe").isNotNull()))
+    return anti.drop("_probe")
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str] = ("prd_id",)) -> DataFrame:
@@ -86,19 +98,23 @@ RAW_PRODUCT_OUTPUT = ("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_
                       "prd_start_dt", "prd_end_dt")
 
 
-def check_unknown_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+def check_unknown_category(products: DataFrame, categories: DataFrame,
+                           null_aware: bool = False) -> DataFrame:
     """Raw product rows whose derived category code has no category row."""
     probe = products.withColumn("cat_id", category_code("prd_key"))
-    bad = missing_from(probe, join_key("cat_id"), categories.select(join_key("id")))
+    bad = missing_from(probe, join_key("cat_id"), categories.select(join_key("id")),
+                       null_aware)
     return bad.select("prd_id", "prd_key", "cat_id", "prd_nm", "prd_cost", "prd_line",
                       "prd_start_dt", "prd_end_dt")
 
 
-def check_unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
+def check_unsold_products(products: DataFrame, sales: DataFrame,
+                          null_aware: bool = False) -> DataFrame:
     """Raw product versions whose product number never appears in the sales feed."""
     probe = products.withColumns({"cat_id": category_code("prd_key"),
                                   "prd_key": product_number("prd_key")})
-    bad = missing_from(probe, join_key("prd_key"), sales.select(join_key("sls_prd_key")))
+    bad = missing_from(probe, join_key("prd_key"), sales.select(join_key("sls_prd_key")),
+                       null_aware)
     return bad.select(*RAW_PRODUCT_OUTPUT)
 
 
@@ -118,14 +134,18 @@ def preview_validity(products: DataFrame, keys: Sequence[str] = PREVIEW_KEYS) ->
         (F.lead("prd_start_dt").over(w) - F.expr("INTERVAL 1 DAY")).alias("prd_end_dt_test"))
 
 
-def check_sales_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+def check_sales_product(sales: DataFrame, products: DataFrame,
+                        null_aware: bool = False) -> DataFrame:
     """Raw sales lines whose product number matches no cleansed product version."""
-    return missing_from(sales, join_key("sls_prd_key"), products.select(join_key("prd_key")))
+    return missing_from(sales, join_key("sls_prd_key"), products.select(join_key("prd_key")),
+                        null_aware)
 
 
-def check_sales_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def check_sales_customer(sales: DataFrame, customers: DataFrame,
+                         null_aware: bool = False) -> DataFrame:
     """Raw sales lines whose customer id matches no cleansed customer."""
-    return missing_from(sales, F.col("sls_cust_id"), customers.select("cst_id"))
+    return missing_from(sales, F.col("sls_cust_id"), customers.select("cst_id"),
+                        null_aware)
 
 
 INT_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -224,10 +244,12 @@ def sales_line_check_counts(sales: DataFrame, products: DataFrame,
     return counts.unpivot([], names, "check_name", "violations")
 
 
-def check_demographics_customer(demographics: DataFrame, customers: DataFrame) -> DataFrame:
+def check_demographics_customer(demographics: DataFrame, customers: DataFrame,
+                                null_aware: bool = False) -> DataFrame:
     """Raw ERP demographic rows whose aligned id matches no cleansed customer number."""
     probe = demographics.withColumn("cid", strip_prefix("cid", "NAS"))
-    bad = missing_from(probe, join_key("cid"), customers.select(join_key("cst_key")))
+    bad = missing_from(probe, join_key("cid"), customers.select(join_key("cst_key")),
+                       null_aware)
     return bad.select("cid", "bdate", "gen")
 
 

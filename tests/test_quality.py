@@ -24,3 +24,25 @@ def test_fused_sales_counts_equal_each_check(spark, odd):
         assert counts[name] == getattr(jobs, name)(spark, odd).count() > 0, name
     firing = [n for n, v in counts.items() if v > 0]
     assert set(jobs.SCORECARD_CHECKS) - set(firing) <= {"check_non_negative"}
+
+
+def test_null_aware_matches_not_in(spark):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    probes = [("a",), ("b",), (None,), ("c",)]
+    for refs in ([("a",), (None,)], [("a",)], []):
+        pdf = spark.createDataFrame(probes, "k string")
+        rdf = spark.createDataFrame(refs, "r string")
+        got = sorted((r.k or "") for r in quality.missing_from(
+            pdf, F.col("k"), rdf, null_aware=True).collect())
+        con = duckdb.connect()
+        con.execute("CREATE TABLE p(k VARCHAR); CREATE TABLE r(r VARCHAR)")
+        con.executemany("INSERT INTO p VALUES (?)", probes)
+        if refs:
+            con.executemany("INSERT INTO r VALUES (?)", refs)
+        want = sorted((k or "") for (k,) in con.execute(
+            "SELECT k FROM p WHERE k NOT IN (SELECT r FROM r)").fetchall())
+        assert got == want, refs
+        default = sorted(r.k for r in quality.missing_from(pdf, F.col("k"), rdf).collect())
+        assert default == sorted({"a", "b", "c"} - {x for (x,) in refs})
