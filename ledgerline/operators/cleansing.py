@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, int_div
+from ledgerline.operators.keys import next_within
 
 # Code labels of the cleansed layer.
 MARITAL_STATUS_LABELS = {"S": "Single", "F": "Married"}
@@ -98,15 +99,15 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def next_start_minus_one(df: DataFrame, keys: Sequence[str], start: str,
-                         order: Sequence[str]) -> Column:
-    """Validity end: the next version's start minus one day within a key, NULL for the last.
+                         order: Sequence[str], name: str = "_next_start_minus_one") -> DataFrame:
+    """Add ``name``: the next version's start minus one day within ``keys``
+    (ordered by ``start`` then ``order``), NULL for the last version.
 
-    Versions of one product are few, so a window partitioned by the key is the
-    natural plan; it spills to disk if a key were ever very large.
+    Uses :func:`ledgerline.operators.keys.next_within`, which stays a plain
+    window for small tables and splits large keys over several tasks otherwise.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
-                                         *[F.col(c).asc_nulls_first() for c in order])
-    return F.date_sub(F.lead(F.col(start)).over(w), 1)
+    with_next = next_within(df, keys, [start, *order], start, "_next_start")
+    return with_next.withColumn(name, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
 def parse_int_date(c: str | Column) -> Column:
@@ -194,7 +195,8 @@ def standardize_country(df: DataFrame, col: str,
 def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end: str = "prd_end_dt",
                     order: Sequence[str] = ("prd_id",)) -> DataFrame:
     """Set ``end`` to the day before the next version's ``start`` within ``keys``."""
-    return df.withColumn(end, next_start_minus_one(df, keys, start, order))
+    return (next_start_minus_one(df, keys, start, order, "_end").drop(end)
+            .withColumnRenamed("_end", end).select(df.columns))
 
 
 def normalize_keys(df: DataFrame, col: str, strip: str | None = None,

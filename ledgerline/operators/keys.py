@@ -67,3 +67,49 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
         ranged.join(F.broadcast(offsets), "_part")
         .select((F.col("_offset") + position + 1).cast("long").alias(name), *df.columns)
     )
+
+
+def next_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                name: str, num_partitions: int | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``name``: ``value`` of the next row with the same ``keys`` in ``order``
+    (ascending, NULL first); NULL for the last row of a key.  NULL keys form a
+    key of their own.
+
+    Up to ``single_task_rows`` rows (proven by a bounded count) this is a
+    ``lead`` window partitioned by the keys.  For more, a window partitioned
+    by the keys would put a key holding a large share of the rows into one
+    task, so instead the rows are range-partitioned on keys and order (which
+    splits a large key over several partitions) and frozen with a checkpoint;
+    ``lead`` runs within (partition, key), and the last row of a key in a
+    partition takes the first value of that key in the next partition.  The
+    table of first values has one row per key and partition.
+    """
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    if single_task_rows and has_at_most(df, single_task_rows):
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        return df.withColumn(name, F.lead(value).over(w))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = df.persist()
+    ranged = (source.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys],
+                                        *order_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    source.unpersist()
+    firsts = ranged.groupBy("_part", *keys).agg(
+        F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_value"))).alias("_first"))
+    following = firsts.select(
+        F.col("_part").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.lead(F.col("_first._value")).over(Window.partitionBy(*keys).orderBy("_part"))
+        .alias("_next_part"))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order_cols)
+    rows = ranged.withColumns({name: F.lead(value).over(inside),
+                               "_last_here": F.lead(F.lit(True)).over(inside).isNull()})
+    match = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    joined = rows.join(following, match, "left")
+    value_after = F.when(F.col("_last_here"), F.col("_next_part")).otherwise(F.col(name))
+    return joined.select(*df.columns, value_after.alias(name))

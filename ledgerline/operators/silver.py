@@ -77,9 +77,9 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     validity derived: a version ends the day before the next version of the same
     raw key starts (ordered by start, then version id); the last stays open."""
     start = F.col("prd_start_dt").cast("date")
-    ranked = crm_prd_info.withColumn("_start", start)
-    end = next_start_minus_one(ranked, ["prd_key"], "_start",
-                               ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
+    ranked = next_start_minus_one(
+        crm_prd_info.withColumn("_start", start), ["prd_key"], "_start",
+        ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"], "_end")
     return ranked.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         category_code("prd_key").alias("cat_id"),
@@ -88,7 +88,7 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
         F.coalesce(F.col("prd_cost").cast("long"), F.lit(0).cast("long")).alias("prd_cost"),
         code_label("prd_line", PRODUCT_LINE_LABELS).alias("prd_line"),
         F.col("_start").alias("prd_start_dt"),
-        end.alias("prd_end_dt"),
+        F.col("_end").alias("prd_end_dt"),
     )
 
 

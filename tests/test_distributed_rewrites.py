@@ -91,3 +91,29 @@ def test_count_strictly_below_each_on_both_paths(spark):
             want_a = None if a is None else sum(1 for _, x, _ in rows if x is not None and x < a)
             want_b = sum(1 for _, _, y in rows if y < b)
             assert got[i] == (want_a, want_b)
+
+
+def test_next_within_key_with_a_hot_key(spark):
+    from ledgerline.operators.keys import next_within
+
+    rng = random.Random(4)
+    # One key holds about half of the rows; NULL keys form a key of their own.
+    rows = [(i, rng.choice(["hot"] * 6 + ["a", "b", None, "c"]), rng.choice([None, *range(60)]))
+            for i in range(900)]
+    df = spark.createDataFrame(rows, "id int, k string, t int")
+
+    def brute():
+        out = {}
+        for key in {r[1] for r in rows}:
+            group = sorted((r for r in rows if r[1] == key),
+                           key=lambda r: ((r[2] is not None, r[2]), r[0]))
+            for here, nxt in zip(group, group[1:] + [None]):
+                out[here[0]] = None if nxt is None else nxt[2]
+        return out
+
+    want = brute()
+    for single in (0, 100_000):
+        got = {r.id: r.nt for r in next_within(df, ["k"], ["t", "id"], "t", "nt",
+                                               num_partitions=6,
+                                               single_task_rows=single).collect()}
+        assert got == want
