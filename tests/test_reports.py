@@ -35,3 +35,49 @@ def test_health_bands_and_missing_cadence(spark):
     assert out[7].customer_health_status == "Churned"
     assert out[6].customer_name == " Six" and out[7].customer_name == "Seven "
     assert all(r.product_sale_percentage == 100.0 for r in out.values())
+
+
+def test_tiers_segments_and_yearly_mean(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import trends
+
+    d = dt.date
+    # (span in months, spend) of (12, 5001), (12, 5000), (11, 9000); customer 4 never buys.
+    rows = [("A1", 1, 1, d(2012, 1, 5), 1), ("A2", 1, 1, d(2013, 1, 5), 5000),
+            ("B1", 2, 2, d(2012, 1, 5), 1), ("B2", 2, 2, d(2013, 1, 5), 4999),
+            ("C1", 3, 3, d(2012, 1, 5), 4500), ("C2", 3, 3, d(2012, 12, 5), 4500)]
+    fact = spark.createDataFrame(rows, "order_number string, customer_key long, product_key long, "
+                                       "order_date date, sales_amount long").withColumn(
+        "quantity", F.lit(1))
+    cust = spark.createDataFrame([(k, k, "F", "L", d(1990, 1, 1)) for k in range(1, 5)],
+                                 "customer_key long, customer_id long, first_name string, "
+                                 "last_name string, birthdate date")
+    seg = {r.customer_key: r.customer_spending_behaviour
+           for r in trends.customer_segments(fact, cust).collect()}
+    assert seg == {1: "VIP", 2: "Regular", 3: "New"}
+    report = {r.customer_key: r for r in reports.customer_report(fact, cust).collect()}
+    assert [report[k].customer_range for k in (1, 2, 3)] == ["VIP", "Regular", "Regular"]
+    assert report[4].age_in_years is None and report[4].customer_range is None
+    assert report[4].age_segment == "50 and Above" and report[1].age_segment == "20-29"
+    new = {r.customer_key: r.customer_range for r in
+           reports.customer_report(fact, cust, short_tenure_label="New").collect()}
+    assert [new[k] for k in (1, 2, 3, 4)] == ["VIP", "Regular", "New", None]
+
+    prod = spark.createDataFrame([(k, f"P{k}", "c", "s", 1) for k in range(1, 5)],
+                                 "product_key long, product_name string, category string, "
+                                 "subcategory string, cost long")
+    sales = spark.createDataFrame([(f"S{k}", 9, k, d(2013, 1, 1), amount, 1) for k, amount in
+                                   zip(range(1, 5), (10000, 10001, 50000, 50001))],
+                                  "order_number string, customer_key long, product_key long, "
+                                  "order_date date, sales_amount long, quantity int")
+    segments = {r.product_key: r.product_segment for r in reports.product_report(sales, prod).collect()}
+    assert [segments[k] for k in range(1, 5)] == ["Low Performer", "Mid Performer",
+                                                  "Mid Performer", "High Performer"]
+
+    yearly = spark.createDataFrame([("Y1", 9, 1, d(2012, 3, 1), 1), ("Y2", 9, 1, d(2013, 3, 1), 2)],
+                                   "order_number string, customer_key long, product_key long, "
+                                   "order_date date, sales_amount long")
+    perf = trends.product_yearly_performance(yearly, prod).collect()
+    assert [(r.avg_sales, r.change_description, r.sales_growth_trend) for r in perf] == [
+        (1, "Average", "No Growth"), (1, "Above Average", "Sales Increase")]
