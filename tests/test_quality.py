@@ -46,3 +46,43 @@ def test_null_aware_matches_not_in(spark):
         assert got == want, refs
         default = sorted(r.k for r in quality.missing_from(pdf, F.col("k"), rdf).collect())
         assert default == sorted({"a", "b", "c"} - {x for (x,) in refs})
+
+
+def test_fanout_checks_and_doubled_fact_lines(spark):
+    from ledgerline.operators import gold
+
+    d = dt.date
+    customers = spark.createDataFrame(
+        [(1, "CU1", "A", "B", "Single", "Male", d(2020, 1, 1)),
+         (2, "CU2", "C", "D", "Single", "N/A", d(2020, 1, 1))],
+        "cst_id long, cst_key string, cst_firstname string, cst_lastname string, "
+        "cst_marital_status string, cst_gndr string, cst_create_date date")
+    demographics = spark.createDataFrame([("CU2", d(1980, 1, 1), "Female")],
+                                         "cid string, bdate date, gen string")
+    locations = spark.createDataFrame([("CU1", "Germany"), ("cu1 ", "France"), ("CU2", "Spain")],
+                                      "cid string, cntry string")
+    fan = {r.cst_id: r.duplicate_count for r in
+           quality.check_customer_fanout(customers, demographics, locations).collect()}
+    assert fan == {1: 2}
+
+    products = spark.createDataFrame(
+        [(10, "BI_MT", "P1", "Bike", 5, "Road", d(2011, 1, 1), None),
+         (11, "BI_RD", "P1", "Bike", 5, "Road", d(2011, 1, 1), None),
+         (12, "AC_HE", "P2", "Helmet", 1, "N/A", d(2011, 1, 1), None)],
+        "prd_id long, cat_id string, prd_key string, prd_nm string, prd_cost long, "
+        "prd_line string, prd_start_dt date, prd_end_dt date")
+    categories = spark.createDataFrame([("BI_MT", "Bikes", "Mountain", "Yes"),
+                                        ("BI_RD", "Bikes", "Road", "Yes"),
+                                        ("AC_HE", "Accessories", "Helmets", "No")],
+                                       "id string, cat string, subcat string, maintenance string")
+    assert {r.prd_key: r.row_count for r in
+            quality.check_product_fanout(products, categories).collect()} == {"P1": 2}
+
+    dim_c = gold.dim_customers(customers, demographics, locations)
+    dim_p = gold.dim_products(products, categories)
+    assert dim_c.count() == 3 and dim_p.count() == 3
+    assert {r.customer_id: r.gender for r in dim_c.collect()} == {1: "Male", 2: "Female"}
+    sales = silver.silver_sales(spark.createDataFrame(
+        [("SO1", "P1", 1, 20120105, 20120110, 20120115, 10, 1, 10)], RAW_SCHEMAS["crm_sales_details"]))
+    # One line, two product rows and two customer rows: four fact rows.
+    assert gold.fact_sales(sales, dim_p, dim_c).count() == 4
