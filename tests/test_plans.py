@@ -53,3 +53,25 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     assert {"customer_health", "quality_scorecard", "fact_sales"} <= set(names)
     assert main(["run", "top_products", sf0001, "--show", "3"]) == 0
     assert "product_ranking" in capsys.readouterr().out
+
+
+def test_fact_join_beyond_broadcast_bound_gives_same_rows(spark, sf0001):
+    from collections import Counter
+
+    from ledgerline.operators import gold
+
+    wh = open_warehouse(spark, sf0001)
+    sales = wh.silver["silver_sales"]
+    small = gold.fact_sales(sales, wh.dim_products, wh.dim_customers)
+    large = gold.fact_sales(sales, wh.dim_products, wh.dim_customers, max_broadcast_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        rows_large = Counter(tuple(r) for r in large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert rows_large == Counter(tuple(r) for r in small.collect())
