@@ -158,8 +158,8 @@ def category_share(fact: DataFrame, prod: DataFrame) -> DataFrame:
     per_key = sales_by_product_key(fact)
     per_cat = (per_key.join(prod.select("product_key", "category"), "product_key", "left")
                .groupBy("category").agg(F.sum("revenue").cast("long").alias("total_sales")))
-    grand = F.sum("total_sales").over(
-        Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("long")
+    # The grand total is a scalar subquery: one aggregate, no window over all categories.
+    grand = per_cat.select(F.sum("total_sales").cast("long")).scalar()
     out = per_cat.select("category", "total_sales", grand.alias("total_sales_across_categories"))
     return out.select(
         "*", ratio2(F.col("total_sales").cast("decimal(38,0)") * 100,
