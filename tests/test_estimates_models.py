@@ -96,3 +96,13 @@ def test_forecast_recovers_trend_and_season(spark):
         t = 48 + r.forecast_month.month - 1
         want = (10000 + 250 * t) * season[t % 12]
         assert math.isclose(r.forecast_sales, want, rel_tol=0.03), (r, want)
+
+
+def test_models_score_after_an_observation_in_the_session(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    fact = made_up_fact(spark, customers=200, seed=8)
+    assert models.churn_risk_model(fact, horizon_days=120).count() == 200
