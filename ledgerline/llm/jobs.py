@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, inner_product, language, overlap, packing, personal_data, toxicity
+from ledgerline.llm import (bpe, context_tree, inner_product, language, near_duplicates as near_duplicate, overlap, packing,
+                            personal_data, repeats, toxicity)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A document is contaminated if at least one word in this many is part of a test passage.
@@ -51,11 +52,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-                    for kind in base],
-        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
-        joined(F.col("spans")).alias("spans"))
+        "doc_id", *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +107,27 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                           F.size("found.items").cast("bigint").alias("n_items"),
                           F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"))
     return counts.withColumn("contaminated", contaminated(F.col("n_hit"), F.col("n_words")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under 85 % common three-word shingles; the first of each is kept."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    groups = near_duplicate.near_duplicate_groups(docs, size=3, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def context_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them, beside word counts."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    scored = context_tree.score_texts(docs, F.col("doc_id"), F.col("text"), ~held_out("doc_id", 7, 2))
+    return scored.select(F.col("id").alias("doc_id"), held_out("id", 7, 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    cut = repeats.remove_repeats(docs, F.col("doc_id"), F.col("text"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("starts").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
