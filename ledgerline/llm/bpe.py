@@ -25,7 +25,7 @@ from ledgerline.llm.text import RUN_BYTES
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Distinct cuts remembered per Python worker, and the longest one remembered.
-MEMORY_CUTS, MEMORY_CHARS = 300_000, 64
+MEMORY_CUTS, MEMORY_CHARS = 200_000, 32
 #: Characters U+0100 to U+01FF stand for the bytes 0 to 255: none is white space.
 BYTE_CHARS = {byte: 0x100 + byte for byte in range(256)}
 
@@ -76,21 +76,19 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return body + _field(2, trainer) + _field(3, normaliser)
 
 
-class Codec:
-    """Encoder and decoder over one vocabulary, built once per Python worker."""
+class Encoder:
+    """Encoder over one vocabulary, built once per Python worker."""
 
     def __init__(self, tokens: list[bytes]):
         import regex
         from sentencepiece import SentencePieceProcessor
 
-        self.tokens = tokens
         self.processor = SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self.cut = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
         # Some tokens can't be reached by merges; as a whole cut they still are one id.
         pieces = self.processor.encode([piece_of(t) for t in tokens], num_threads=1)
         self.whole = {t: i for i, (t, ids) in enumerate(zip(tokens, pieces)) if ids != [i]}
-        self.table = np.array(tokens + [b""], dtype=object)
 
     def _encode_cuts(self, cuts: list[str]) -> dict[str, bytes]:
         raw = [cut.encode() for cut in cuts]
@@ -128,14 +126,20 @@ class Codec:
                 run, size = [], 0
         return pa.array(out + self.encode(run) if run else out, pa.binary())
 
+
+class Decoder:
+    """Inverse of the encoding: the bytes of each id, put together."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = np.array(tokens + [b""], dtype=object)
+
     def decode(self, ids: bytes | None) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(self.table[np.frombuffer(ids or b"", "<u4")].tolist())
+        return b"".join(self.tokens[np.frombuffer(ids or b"", "<u4")].tolist())
 
 
 @lru_cache(maxsize=2)
-def _codec(file_name: str) -> Codec:
-    return Codec(read_ranks(SparkFiles.get(file_name)))
+def _shared(kind: type, file_name: str) -> Encoder | Decoder:
+    return kind(read_ranks(SparkFiles.get(file_name)))
 
 
 def share_vocabulary(spark: SparkSession, rank_file: str) -> str:
@@ -154,9 +158,9 @@ def encode(spark: SparkSession, text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(name)
+        encoder = _shared(Encoder, name)
         for texts in batches:
-            yield codec.encode_array(texts)
+            yield encoder.encode_array(texts)
 
     return encode_texts(text)
 
@@ -167,8 +171,8 @@ def decode(spark: SparkSession, ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(name)
+        decoder = _shared(Decoder, name)
         for rows in batches:
-            yield pa.array([codec.decode(r.as_py()) for r in rows], pa.binary())
+            yield pa.array([decoder.decode(r.as_py()) for r in rows], pa.binary())
 
     return decode_ids(ids)

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (bpe, context_tree, inner_product, language, near_duplicates as near_duplicate, overlap, packing,
                             personal_data, repeats, toxicity)
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A document is contaminated if at least one word in this many is part of a test passage.
 CONTAMINATED_SHARE = 20
 
 
-def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, table: str, *columns: str | Column) -> DataFrame:
+    """Columns of a table; also lets Python workers on this machine import the package."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 
 

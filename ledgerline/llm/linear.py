@@ -48,7 +48,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, slope: Callable[[np.ndarray], np.n
         weights = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels <= 0).sum()))
     curve = 2.0 if slope is squared_hinge else 0.25
     bound = curve * _norm(data * np.sqrt(weights)[:, None]) + l2
-    if differences is not None and len(differences):
+    if differences is not None and len(differences) and penalty > 0:
         differences = np.hstack([differences, np.zeros((len(differences), 1), rows.dtype)])
         differences = (differences * np.sqrt(penalty / len(differences))).astype(data.dtype)
         bound += 2 * _norm(differences)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Ids that one packing group may hold; a task packs a longer partition in several groups.
-GROUP_IDS = 1 << 24
+GROUP_IDS = 1 << 21
 
 PACKED_COLUMNS = ("token_ids binary, n_tokens int, segment_lengths array<int>, "
                   "cumulative_lengths array<int>, doc_ids array<bigint>, doc_offsets array<bigint>")
