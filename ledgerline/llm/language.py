@@ -34,7 +34,7 @@ _LETTERS = byte_class(bytes([*range(0x61), *range(0x7B, 0x80)]))
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Unit vectors of square-rooted trigram frequencies, in runs of whole texts."""
-    for _, offsets, data in runs(texts):
+    for _, offsets, data in runs(texts, most=256):
         data = LOWER[data]
         data = np.where(_LETTERS[data], data, np.uint8(32)).astype(np.uint32)
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

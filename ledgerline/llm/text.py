@@ -33,8 +33,8 @@ def byte_class(excluded: bytes) -> np.ndarray:
     return mask
 
 
-def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first row, offsets, bytes)`` for runs of whole texts; null counts as empty."""
+def runs(texts: pa.Array, limit: int = RUN_BYTES, most: int = 1 << 14) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(first row, offsets, bytes)`` for runs of at most ``most`` whole texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -49,7 +49,7 @@ def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, np.ndar
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), row + most, len(texts))
         yield row, offsets[row:end + 1] - offsets[row], flat[offsets[row]:offsets[end]]
         row = end
 
