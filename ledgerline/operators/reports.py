@@ -139,6 +139,29 @@ def high_value_customers(fact: DataFrame, min_sales: int = 4000,
         F.datediff(as_date(as_of), F.col("_last")).cast("int").alias("days_since_last_order"))
 
 
+def high_value_percentiles(fact: DataFrame, min_sales: int = 4000) -> DataFrame:
+    """Spending percentile, 1 to 100, of each high-value customer among all buying customers.
+
+    It is one more than the hundredths of buyers who spent strictly less, so equal
+    spending gives equal percentiles.
+    """
+    buyers = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("total_customer_sales"))
+    ranked = count_strictly_below(buyers, "total_customer_sales", "_less")
+    percentile = 1 + F.floor(100 * F.col("_less") / F.col("_buyers"))
+    return ranked.where(F.col("total_customer_sales") >= min_sales).crossJoin(
+        F.broadcast(buyers.agg(F.count("*").alias("_buyers")))).select(
+        "customer_key", "total_customer_sales", percentile.cast("int").alias("spend_percentile"))
+
+
+def health_shares(health: DataFrame) -> DataFrame:
+    """Customers in each health status and their share of all, in percent."""
+    counts = health.groupBy("customer_health_status").agg(F.count("*").alias("customers"))
+    everyone = F.sum("customers").over(Window.partitionBy())
+    return counts.select("customer_health_status", "customers",
+                         F.round(100 * F.col("customers") / everyone, 2).alias("customer_share"))
+
+
 def favourite_product(fact: DataFrame, high_value: DataFrame) -> DataFrame:
     """Each high-value customer's product with the largest rounded share of spend.
 

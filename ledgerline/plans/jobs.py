@@ -196,6 +196,11 @@ def same_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     return trends.same_month_growth(_wh(spark, folder).fact_sales)
 
 
+def year_to_date_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales with a running total that starts again every January."""
+    return trends.running_sales(_wh(spark, folder).fact_sales, reset="year")
+
+
 def running_sales(spark: SparkSession, folder: str) -> DataFrame:
     return trends.running_sales(_wh(spark, folder).fact_sales)
 
@@ -249,6 +254,28 @@ def order_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_cadence(fact, reports.high_value_customers(fact))
 
 
+def customer_report_new_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report with customers of short tenure labelled New."""
+    wh = _wh(spark, folder)
+    return reports.customer_report(wh.fact_sales, wh.dim_customers, short_tenure_label="New")
+
+
+def unknown_age_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report with a label of its own for customers of unknown age."""
+    wh = _wh(spark, folder)
+    return reports.customer_report(wh.fact_sales, wh.dim_customers, unknown_age_label="N/A")
+
+
+def high_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending percentile of each high-value customer among all buyers."""
+    return reports.high_value_percentiles(_wh(spark, folder).fact_sales)
+
+
+def customer_health_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the high-value customers in each health status."""
+    return reports.health_shares(customer_health(spark, folder))
+
+
 def customer_health(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return reports.customer_health(wh.fact_sales, wh.dim_customers, wh.dim_products)
@@ -272,6 +299,11 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_primary_key(_silver(spark, folder, "silver_products"), ["prd_id"])
 
 
+def check_order_number_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines whose order number starts with a space, which splits an order in two."""
+    return quality.check_whitespace(_raw(spark, folder, "crm_sales_details"), "sls_ord_num")
+
+
 def check_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_whitespace(_raw(spark, folder, "crm_prd_info"), "prd_nm")
 
@@ -407,14 +439,15 @@ def column_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming --------------------------------------------------------------------
 
-RAW_SALES_FILE = "crm_sales_details.parquet"
+#: A pattern, so that it stands for a single file as well as for a folder of part files.
+RAW_SALES_FILES = "crm_sales_details.parque[t]"
 
 
 def stream_sales_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales file of ``folder`` read as a stream into a silver sales sink."""
     sink = scratch_path(spark, "stream-silver-sales")
     streaming.run_sales_to_silver(
-        streaming.read_sales_stream(spark, folder, RAW_SALES_FILE), sink,
+        streaming.read_sales_stream(spark, f"{folder}/{RAW_SALES_FILES}"), sink,
         scratch_path(spark, "stream-silver-sales-checkpoint"))
     return spark.read.parquet(sink)
 
@@ -423,7 +456,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals kept up to date from the raw sales file read as a stream."""
     sink = scratch_path(spark, "stream-monthly-sales")
     streaming.run_monthly_sales(
-        streaming.read_sales_stream(spark, folder, RAW_SALES_FILE), sink,
+        streaming.read_sales_stream(spark, f"{folder}/{RAW_SALES_FILES}"), sink,
         scratch_path(spark, "stream-monthly-sales-checkpoint"))
     return streaming.read_monthly_sales(spark, sink)
 

@@ -18,6 +18,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -160,7 +161,7 @@ def load_bronze(spark: SparkSession, source: str, layout: WarehouseLayout,
 
 
 def _stamp(df: DataFrame, now: dt.datetime) -> DataFrame:
-    return df.withColumn("dwh_create_date", F.lit(now).cast("timestamp_ntz"))
+    return df.withColumn("dwh_create_date", F.lit(now.isoformat(" ")).cast("timestamp_ntz"))
 
 
 def load_silver(spark: SparkSession, layout: WarehouseLayout, now: dt.datetime | None = None,
@@ -168,9 +169,14 @@ def load_silver(spark: SparkSession, layout: WarehouseLayout, now: dt.datetime |
     """Rebuild the six silver tables from the bronze tables and stamp the load time."""
     run_id = run_id or new_run_id()
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    raw = {t: spark.table(layout.table("bronze", t)) for t in RAW_TABLES}
-    silver = build_silver(raw, now.date())
-    builders = [(t, (lambda t=t: _stamp(silver[t], now))) for t in SILVER_TABLES]
+
+    @cache
+    def silver() -> dict[str, DataFrame]:
+        raw = {t: spark.table(layout.table("bronze", t)) for t in RAW_TABLES}
+        return build_silver(raw, now.date())
+
+    # Bronze is read inside the builders, so that a table that can't be read is audited.
+    builders = [(t, (lambda t=t: _stamp(silver()[t], now))) for t in SILVER_TABLES]
     return write_layer(spark, layout, "silver", builders, run_id)
 
 
