@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, context_tree, inner_product, language, near_duplicates as near_duplicate, overlap, packing,
+from ledgerline.llm import (bpe, context_tree, inner_product, language, linear, near_duplicates as near_duplicate, overlap, packing,
                             personal_data, repeats, toxicity)
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -75,8 +75,11 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    labels = read(spark, folder, "labels", "doc_id", "toxic").where(~held_out("doc_id", 5, 0)).dropDuplicates(["doc_id"])
-    model = toxicity.train(docs.join(labels, "doc_id"), "text", "toxic", "doc_id")
+    labels = read(spark, folder, "labels", "doc_id", "toxic").where(
+        ~held_out("doc_id", 5, 0) & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
+    # A few thousand ids, bounded by the sample size, so no text is moved to meet them.
+    sample = linear.labelled_sample(labels, "doc_id", "toxic", toxicity.SAMPLE_PER_LABEL)
+    model = toxicity.train(docs.join(F.broadcast(sample), "doc_id"), "text", "toxic", "doc_id")
     scored = docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"),
                          toxicity.toxicity(F.col("text"), docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
