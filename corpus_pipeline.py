@@ -14,6 +14,14 @@ from ledgerline.llm import bpe, jobs, language, near_duplicates, overlap, person
 from ledgerline.session import scratch_path
 
 
+#: Rows in one exchange with a Python worker; texts may be long, so far fewer than by default.
+TEXTS_PER_BATCH = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def _where(docs: DataFrame, value: Column, keep: Column) -> DataFrame:
     """Rows for which ``keep`` holds, a condition on ``value``, which is named ``found``."""
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), value.alias("found"))
@@ -22,6 +30,7 @@ def _where(docs: DataFrame, value: Column, keep: Column) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that occur in ``lang``; those without a letter go."""
+    _small_batches(spark)
     model = language.train(docs, "text", "lang", "doc_id")
     return _where(docs, language.predict_language(docs["text"], docs, model),
                   F.col("found.lang") != language.UNDETERMINED)
@@ -33,6 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without id are in no group and stay; of rows that repeat both id and text
     one stays.
     """
+    _small_batches(spark)
     groups = near_duplicates.near_duplicate_groups(docs)
     kept = groups.where("id IS NULL OR id = component").groupBy("row").agg(F.count("*").alias("copies")).checkpoint()
     row = near_duplicates.row_key(docs["doc_id"], docs["text"])
@@ -44,6 +54,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth of the words stand in benchmark passages."""
+    _small_batches(spark)
     benchmark = jobs.read(spark, sf_dir, "benchmark", "item_id", "text")
     hits = F.size("found.hit_words")
     return _where(docs, overlap.benchmark_overlap(docs["text"], benchmark), ~jobs.contaminated(hits, F.col("found.n_words")))
@@ -59,6 +70,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents (little-endian, 32 bits) and the text they decode to."""
+    _small_batches(spark)
     ranks = jobs.rank_file()
     encoded = docs.select("doc_id", bpe.encode(spark, docs["text"], ranks).alias("token_ids"))
     return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
