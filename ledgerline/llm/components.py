@@ -14,10 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``u`` and ``v`` of one ordered type; direction, repeats and
     loops don't matter. Each step links the neighbours of a node to the smallest of them,
     with one aggregation and one join, so no neighbourhood is ever gathered in a task.
-    Lineage is cut after each round in the session's checkpoint folder.
+    The edges are stored in the session's checkpoint folder at the start and after each
+    round, so they are made once, whatever they cost.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
