@@ -103,8 +103,8 @@ def next_start_minus_one(df: DataFrame, keys: Sequence[str], start: str,
     """Add ``name``: the next version's start minus one day within ``keys``
     (ordered by ``start`` then ``order``), NULL for the last version.
 
-    Uses :func:`ledgerline.operators.keys.next_within`, which stays a plain
-    window for small tables and splits large keys over several tasks otherwise.
+    Uses :func:`ledgerline.operators.keys.next_within`, which splits large keys
+    over several tasks.
     """
     with_next = next_within(df, keys, [start, *order], start, "_next_start")
     return with_next.withColumn(name, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")

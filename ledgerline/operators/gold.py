@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import join_key
 from ledgerline.operators.cleansing import UNKNOWN
-from ledgerline.operators.keys import assign_surrogate_key, has_at_most
-
-#: Largest dimension, in rows, that is shipped whole to every task of a join.
-#: Beyond it the join is a shuffle join, where adaptive execution splits hot keys.
-MAX_BROADCAST_ROWS = 500_000
+from ledgerline.operators.keys import assign_surrogate_key
 
 DIM_CUSTOMERS_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name",
                          "last_name", "country", "marital_status", "gender", "birthdate",
@@ -23,11 +19,6 @@ FACT_SALES_COLUMNS = ("order_number", "product_key", "customer_key", "order_date
                       "shipping_date", "due_date", "sales_amount", "quantity", "price")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven to be at most ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def resolve_master(primary: Column, fallback: Column, unknown: str = UNKNOWN) -> Column:
     """The primary value unless it is the unknown label; then the fallback; then unknown."""
     return F.when(primary != F.lit(unknown), primary).otherwise(
@@ -85,7 +76,7 @@ def current_product_rows(products: DataFrame, categories: DataFrame) -> DataFram
     """Current product versions left-joined to their categories, before numbering."""
     current = current_versions(products)
     cats = categories.select(F.col("id").alias("cat_id"), "cat", "subcat", "maintenance")
-    return current.join(broadcast_if_small(cats), "cat_id", "left")
+    return current.join(cats, "cat_id", "left")
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -107,15 +98,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return assign_surrogate_key(rows, order, "product_key").select(*DIM_PRODUCTS_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with natural keys swapped for the dimensions' surrogate keys.
 
     Products match on the product number ignoring case and trailing spaces,
     always the current version whatever the order date; customers match on the
-    id.  Unmatched lines keep a NULL key, several matches repeat the line.  A
-    dimension within ``max_broadcast_rows`` is broadcast; a larger one is
-    shuffle-joined, and adaptive execution splits partitions of hot keys.
+    id.  Unmatched lines keep a NULL key, several matches repeat the line.  The
+    joins carry no hint: Spark broadcasts a dimension by its measured size, and
+    adaptive execution splits the partitions of hot keys in a shuffle join.
     """
     prod = products.where(F.col("product_number").isNotNull()).select(
         join_key("product_number").alias("_pk"), "product_key")
@@ -123,9 +113,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         F.col("customer_id").alias("_ck"), "customer_key")
     lines = sales.withColumn("_pk", join_key("sls_prd_key"))
     joined = (
-        lines.join(broadcast_if_small(prod, max_broadcast_rows), "_pk", "left")
-        .join(broadcast_if_small(cust, max_broadcast_rows),
-              F.col("sls_cust_id") == F.col("_ck"), "left")
+        lines.join(prod, "_pk", "left")
+        .join(cust, F.col("sls_cust_id") == F.col("_ck"), "left")
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),

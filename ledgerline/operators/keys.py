@@ -9,26 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
-#: Up to this many rows, numbering or ranking runs as one window in a single
-#: task: sorting that many rows in one place is cheaper than the extra jobs of
-#: the distributed path.  The bound is checked with a bounded count first.
-SINGLE_TASK_ROWS = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
-                         num_partitions: int | None = None,
-                         single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                         num_partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N in ``order_by`` order (ascending, NULL first).
 
-    Up to ``single_task_rows`` rows (proven by a bounded count) one window
-    numbers them.  For more, a global ``row_number()`` would move every row
-    into one task, so instead the
-    rows are range-partitioned on the full sort key, sorted within each
+    A global ``row_number()`` would move every row into one task, so the rows are range-partitioned on the full sort key, sorted within each
     partition and written once to the shared checkpoint folder, which freezes
     the sampled range boundaries and each row's position.  Each partition's row
     count becomes an offset (one small row per partition, broadcast back), and a
@@ -38,11 +23,6 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    if single_task_rows and has_at_most(df, single_task_rows):
-        # Proven small: one window numbers the rows.  The order covers every
-        # column, so only identical rows tie and any numbering of them is the same.
-        return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name),
-                         *df.columns)
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range partitioner samples its input in one job and the checkpoint
@@ -70,25 +50,19 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
 
 
 def next_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                name: str, num_partitions: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: ``value`` of the next row with the same ``keys`` in ``order``
     (ascending, NULL first); NULL for the last row of a key.  NULL keys form a
     key of their own.
 
-    Up to ``single_task_rows`` rows (proven by a bounded count) this is a
-    ``lead`` window partitioned by the keys.  For more, a window partitioned
-    by the keys would put a key holding a large share of the rows into one
-    task, so instead the rows are range-partitioned on keys and order (which
+    A window partitioned by the keys would put a key holding a large share of
+    the rows into one task, so the rows are range-partitioned on keys and order (which
     splits a large key over several partitions) and frozen with a checkpoint;
     ``lead`` runs within (partition, key), and the last row of a key in a
     partition takes the first value of that key in the next partition.  The
     table of first values has one row per key and partition.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    if single_task_rows and has_at_most(df, single_task_rows):
-        w = Window.partitionBy(*keys).orderBy(*order_cols)
-        return df.withColumn(name, F.lead(value).over(w))
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,6 @@ from ledgerline.operators.cleansing import (
     strip_prefix,
 )
 from ledgerline.operators.gold import (
-    broadcast_if_small,
     current_product_rows,
     customer_rows,
     resolve_master,
@@ -46,7 +45,7 @@ def missing_from(probe: DataFrame, probe_key: Column, reference_keys: DataFrame,
     probed = probe.withColumn("_probe", probe_key)
     if not null_aware:
         probed = probed.where(F.col("_probe").isNotNull())
-    anti = probed.join(broadcast_if_small(refs), F.col("_probe") == F.col("_ref"), "left_anti")
+    anti = probed.join(refs, F.col("_probe") == F.col("_ref"), "left_anti")
     if null_aware:
         total = keys.select(F.count(F.lit(1))).scalar()
         nulls = keys.select(F.count_if(F.col("_ref").isNull())).scalar()
@@ -211,8 +210,8 @@ def sales_line_check_counts(sales: DataFrame, products: DataFrame,
     :func:`check_int_date_range`, :func:`check_order_sequence` (on the
     cleansed dates), :func:`check_sales_consistency`, :func:`check_sales_product`
     and :func:`check_sales_customer`, but the largest table is scanned once:
-    the two key lookups are left joins against the distinct reference keys
-    (broadcast behind a row-count check), and the counts are one aggregate.
+    the two key lookups are left joins against the distinct reference keys,
+    and the counts are one aggregate.
     Returns ``(check_name, violations)`` rows.
     """
     prod_keys = (products.select(join_key("prd_key").alias("_pk"))
@@ -220,8 +219,8 @@ def sales_line_check_counts(sales: DataFrame, products: DataFrame,
     cust_keys = (customers.select(F.col("cst_id").alias("_ck"))
                  .where(F.col("_ck").isNotNull()).distinct().withColumn("_has_c", F.lit(True)))
     lines = sales.withColumn("_probe_p", join_key("sls_prd_key"))
-    flagged = (lines.join(broadcast_if_small(prod_keys), F.col("_probe_p") == F.col("_pk"), "left")
-               .join(broadcast_if_small(cust_keys), F.col("sls_cust_id") == F.col("_ck"), "left"))
+    flagged = (lines.join(prod_keys, F.col("_probe_p") == F.col("_pk"), "left")
+               .join(cust_keys, F.col("sls_cust_id") == F.col("_ck"), "left"))
 
     def per_column(pred) -> Column:
         return sum((F.col(c).isNotNull() & pred(F.col(c))).cast("long") for c in INT_DATE_COLUMNS)
@@ -295,8 +294,8 @@ def check_fact_integrity(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> D
     """Fact rows whose customer or product key is NULL or matches no dimension row."""
     ck = cust.select(F.col("customer_key").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
     pk = prod.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_has_p")).distinct()
-    joined = (fact.join(broadcast_if_small(ck), fact["customer_key"] == F.col("_ck"), "left")
-              .join(broadcast_if_small(pk), fact["product_key"] == F.col("_pk"), "left"))
+    joined = (fact.join(ck, fact["customer_key"] == F.col("_ck"), "left")
+              .join(pk, fact["product_key"] == F.col("_pk"), "left"))
     return joined.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*fact.columns)
 
 

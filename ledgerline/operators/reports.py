@@ -7,6 +7,7 @@ result to the dimension, instead of joining every sales line first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from ledgerline.functions import (
     ratio2,
     year_diff,
 )
-from ledgerline.operators.keys import SINGLE_TASK_ROWS, has_at_most
 from ledgerline.session import checkpoint_root
 
 
@@ -250,66 +250,56 @@ def customer_health(fact: DataFrame, cust: DataFrame, prod: DataFrame, min_sales
     ).orderBy(F.col("gone_past_aod").desc_nulls_last(), F.col("customer_key"))
 
 
-def count_strictly_below(df: DataFrame, value: str, name: str,
-                         num_partitions: int | None = None,
-                         single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``name``: the number of rows of ``df`` whose ``value`` is strictly smaller."""
-    return count_strictly_below_each(df, {name: value}, num_partitions, single_task_rows)
-
-
-def count_strictly_below_each(df: DataFrame, columns: dict[str, str],
-                              num_partitions: int | None = None,
-                              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """For each ``name: value`` pair add ``name``, the number of rows of ``df``
-    whose integral ``value`` is strictly smaller.  Equal values get equal
-    counts; NULL values get NULL.
-
-    The rows are counted per (measure, distinct value) in one partial
-    aggregate.  When there are at most ``single_task_rows`` such pairs (a
-    bounded count proves it), a running sum per measure over them is broadcast
-    back.  Otherwise the pairs are range-partitioned, frozen with a checkpoint,
-    each partition's total per measure becomes an offset (a few rows per
-    partition, broadcast) and a running sum inside each partition completes
-    the count.  Each measure is then joined back on its value.
+def values_below(df: DataFrame, values: Sequence[Column],
+                 num_partitions: int | None = None) -> DataFrame:
+    """``(_m, _v, _c, _w)`` for each distinct non-NULL value of each integral measure.
+
+    ``_m`` is the position of the measure in ``values``, ``_c`` the number of rows with
+    the value ``_v`` and ``_w`` the number of rows with a smaller one.  The counted
+    values are range-partitioned and frozen with a checkpoint; each partition's total
+    per measure becomes an offset (a few rows per partition, broadcast) and a running
+    sum inside each partition completes the count.
     """
     spark = df.sparkSession
-    names = list(columns)
-    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), F.col(columns[n]).cast("long").alias("_v"))
-                      for i, n in enumerate(names)])
+    checkpoint_root(spark)
+    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), v.cast("long").alias("_v"))
+                      for i, v in enumerate(values)])
     counts = (df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
               .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    if single_task_rows and has_at_most(counts, single_task_rows):
-        upto = Window.partitionBy("_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-        below = counts.select("_m", "_v", F.coalesce(F.sum("_c").over(upto), F.lit(0))
-                              .cast("long").alias("_w"))
-        small = True
-    else:
-        checkpoint_root(spark)
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        source = counts.persist()
-        ranged = (source.repartitionByRange(n, F.col("_m"), F.col("_v"))
-                  .withColumn("_part", F.spark_partition_id())
-                  .checkpoint(eager=True))
-        source.unpersist()
-        earlier = Window.partitionBy("_m").orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = (ranged.groupBy("_m", "_part").agg(F.sum("_c").alias("_t"))
-                   .select("_m", "_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0))
-                           .alias("_o")))
-        inside = Window.partitionBy("_part", "_m").orderBy("_v").rowsBetween(
-            Window.unboundedPreceding, -1)
-        below = (ranged.join(F.broadcast(offsets), ["_m", "_part"])
-                 .select("_m", "_v", (F.col("_o") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-                         .cast("long").alias("_w")))
-        small = False
-    out = df
-    for i, name in enumerate(names):
-        table = below.where(F.col("_m") == i).select(
-            F.col("_v").alias(f"_v{i}"), F.col("_w").alias(name))
-        table = F.broadcast(table) if small else table
-        out = out.join(table, F.col(columns[name]).cast("long") == F.col(f"_v{i}"), "left") \
-            .drop(f"_v{i}")
-    return out
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = counts.persist()
+    ranged = (source.repartitionByRange(n, F.col("_m"), F.col("_v"))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    source.unpersist()
+    earlier = Window.partitionBy("_m").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_m", "_part").agg(F.sum("_c").alias("_t"))
+               .select("_m", "_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_o")))
+    inside = Window.partitionBy("_part", "_m").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offsets), ["_m", "_part"])
+            .select("_m", "_v", "_c", (F.col("_o") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+                    .cast("long").alias("_w")))
+
+
+def count_strictly_below(df: DataFrame, value: str, name: str,
+                         num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the number of rows of ``df`` whose integral ``value`` is strictly
+    smaller.  Equal values get equal counts; NULL values get NULL."""
+    below = values_below(df, [F.col(value)], num_partitions).select("_v", F.col("_w").alias(name))
+    return df.join(below, F.col(value).cast("long") == F.col("_v"), "left").drop("_v")
+
+
+def fifth_limits(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """One row with ``limits``: for each measure the least values with one, two, three
+    and four fifths of the rows below them; NULL where no value has so many."""
+    below = values_below(df, values)
+    totals = below.groupBy("_m").agg(F.sum("_c").alias("_n"))
+    each = below.join(F.broadcast(totals), "_m").groupBy("_m").agg(F.array(*[
+        F.min(F.when(5 * F.col("_w") >= k * F.col("_n"), F.col("_v"))) for k in range(1, 5)])
+        .alias("_l"))
+    return each.agg(F.array(*[F.first(F.when(F.col("_m") == i, F.col("_l")), ignorenulls=True)
+                              for i in range(len(values))]).alias("limits"))
 
 
 def rfm_scores(fact: DataFrame, as_of: dt.date | str = "2014-02-01") -> DataFrame:
@@ -318,7 +308,8 @@ def rfm_scores(fact: DataFrame, as_of: dt.date | str = "2014-02-01") -> DataFram
     Customers are the non-NULL keys with at least one dated sale.  A score is
     ``1 + floor(5 * w / N)`` where ``w`` counts the customers strictly worse on
     that measure (a longer time since the last order, fewer orders, less spend)
-    and ``N`` all scored customers; ``rfm_cell`` joins the three digits.
+    and ``N`` all scored customers; ``rfm_cell`` joins the three digits.  Twelve limits,
+    four for each measure, decide the scores, so no customer is joined to its rank.
     """
     per_key = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.max("order_date").alias("_last"),
@@ -328,18 +319,17 @@ def rfm_scores(fact: DataFrame, as_of: dt.date | str = "2014-02-01") -> DataFram
         .select("customer_key",
                 F.datediff(as_date(as_of), F.col("_last")).cast("int").alias("recency_days"),
                 "frequency", "monetary"))
-    # Worse recency is a larger gap: count the rows below on the negated value.
-    ranked = count_strictly_below_each(
-        per_key.withColumn("_neg_recency", -F.col("recency_days")),
-        {"_w_r": "_neg_recency", "_w_f": "frequency", "_w_m": "monetary"})
-    total = per_key.select(F.count(F.lit(1))).scalar()
-
-    def score(w: str) -> Column:
-        return (F.lit(1) + int_div(F.col(w) * 5, total)).cast("int")
-
-    scored = ranked.select("customer_key", "recency_days", "frequency", "monetary",
-                           score("_w_r").alias("r_score"), score("_w_f").alias("f_score"),
-                           score("_w_m").alias("m_score"))
+    # Worse recency is a larger gap, so its negative grows with the score like the others.
+    measures = [-F.col("recency_days"), F.col("frequency"), F.col("monetary")]
+    limits = fifth_limits(per_key, measures).scalar()
+
+    def score(i: int) -> Column:
+        return F.lit(1) + sum(F.coalesce((measures[i] >= limits[i][k]).cast("int"), F.lit(0))
+                              for k in range(4))
+
+    scored = per_key.select("customer_key", "recency_days", "frequency", "monetary",
+                            score(0).alias("r_score"), score(1).alias("f_score"),
+                            score(2).alias("m_score"))
     return scored.withColumn("rfm_cell", F.concat(
         F.col("r_score").cast("string"), F.col("f_score").cast("string"),
         F.col("m_score").cast("string")))

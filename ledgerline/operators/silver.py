@@ -7,6 +7,7 @@ window over product versions) shuffle; the other four are map-only.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,14 +132,47 @@ def silver_categories(erp_px_cat_g1v2: DataFrame) -> DataFrame:
     return erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance")
 
 
-def build_silver(raw: dict[str, DataFrame],
-                 now: dt.date | str | Column | None = None) -> dict[str, DataFrame]:
-    """All six silver tables from the six raw tables."""
-    return {
-        "silver_customers": silver_customers(raw["crm_cust_info"]),
-        "silver_products": silver_products(raw["crm_prd_info"]),
-        "silver_sales": silver_sales(raw["crm_sales_details"]),
-        "silver_demographics": silver_demographics(raw["erp_cust_az12"], now),
-        "silver_locations": silver_locations(raw["erp_loc_a101"]),
-        "silver_categories": silver_categories(raw["erp_px_cat_g1v2"]),
-    }
+#: The raw table of each silver table.
+SILVER_SOURCES = {
+    "silver_customers": "crm_cust_info",
+    "silver_products": "crm_prd_info",
+    "silver_sales": "crm_sales_details",
+    "silver_demographics": "erp_cust_az12",
+    "silver_locations": "erp_loc_a101",
+    "silver_categories": "erp_px_cat_g1v2",
+}
+
+_BUILDERS = {
+    "silver_customers": silver_customers,
+    "silver_products": silver_products,
+    "silver_sales": silver_sales,
+    "silver_locations": silver_locations,
+    "silver_categories": silver_categories,
+}
+
+
+def silver_table(name: str, raw: DataFrame,
+                 now: dt.date | str | Column | None = None) -> DataFrame:
+    """The silver table ``name`` from its raw table (see ``SILVER_SOURCES``)."""
+    if name == "silver_demographics":
+        return silver_demographics(raw, now)
+    return _BUILDERS[name](raw)
+
+
+class SilverTables(Mapping):
+    """The six silver tables of the six raw tables, each built when first asked for."""
+
+    def __init__(self, raw: Mapping[str, DataFrame], now: dt.date | str | Column | None = None):
+        self._raw, self._now = raw, now
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = silver_table(name, self._raw[SILVER_SOURCES[name]], self._now)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SILVER_SOURCES)
+
+    def __len__(self) -> int:
+        return len(SILVER_SOURCES)

@@ -18,7 +18,6 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cache
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,12 +25,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
-from ledgerline.plans.warehouse import spread_if_few_files
+from ledgerline.plans.warehouse import spread_lines
 from ledgerline.operators.silver import (
+    SILVER_SOURCES,
     SILVER_TABLES,
-    build_silver,
     cleanse_customers,
     latest_customer_rows,
+    silver_table,
 )
 from ledgerline.sources.csv_feeds import read_feed
 from ledgerline.sources.raw import read_raw_table
@@ -101,6 +101,31 @@ def _switch(spark: SparkSession, table: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
 
+def _location(spark: SparkSession, table: str) -> str | None:
+    """The folder a catalog table points at, None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first().data_type
+
+
+def _switch_together(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> None:
+    """Point all tables at their new folders; if one fails, the earlier ones go back."""
+    before = {table: _location(spark, table) for table, _ in tables}
+    done: list[str] = []
+    try:
+        for table, path in tables:
+            _switch(spark, table, path)
+            done.append(table)
+    except Exception as exc:
+        for table in reversed(done):
+            if before[table] is None:
+                spark.sql(f"DROP TABLE {table}")  # created above; its files stay
+            else:
+                _switch(spark, table, before[table])
+        raise LoadError(f"{tables[len(done)][0]} could not be published") from exc
+
+
 def _append_audit(spark: SparkSession, layout: WarehouseLayout, rows: list[tuple]) -> None:
     audit = layout.audit_table()
     df = spark.createDataFrame(rows, AUDIT_SCHEMA)
@@ -139,8 +164,7 @@ def write_layer(spark: SparkSession, layout: WarehouseLayout, layer: str,
     _append_audit(spark, layout, audit)
     if failure is not None:
         raise LoadError(f"{layer} load failed at {audit[-1][2]}") from failure
-    for name, path, _ in written:
-        _switch(spark, layout.table(layer, name), path)
+    _switch_together(spark, [(layout.table(layer, name), path) for name, path, _ in written])
     return spark.createDataFrame([(n, r) for n, _, r in written],
                                  "table_name string, row_count bigint")
 
@@ -170,13 +194,12 @@ def load_silver(spark: SparkSession, layout: WarehouseLayout, now: dt.datetime |
     run_id = run_id or new_run_id()
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    @cache
-    def silver() -> dict[str, DataFrame]:
-        raw = {t: spark.table(layout.table("bronze", t)) for t in RAW_TABLES}
-        return build_silver(raw, now.date())
+    def build(name: str) -> DataFrame:
+        # Bronze is read here, so that a table that can't be read is audited.
+        raw = spark.table(layout.table("bronze", SILVER_SOURCES[name]))
+        return _stamp(silver_table(name, raw, now.date()), now)
 
-    # Bronze is read inside the builders, so that a table that can't be read is audited.
-    builders = [(t, (lambda t=t: _stamp(silver()[t], now))) for t in SILVER_TABLES]
+    builders = [(t, (lambda t=t: build(t))) for t in SILVER_TABLES]
     return write_layer(spark, layout, "silver", builders, run_id)
 
 
@@ -201,9 +224,8 @@ def publish_gold(spark: SparkSession, layout: WarehouseLayout,
             silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])),
         ("dim_products", lambda: gold_ops.dim_products(
             silver["silver_products"], silver["silver_categories"])),
-        ("fact_sales", lambda: spread_if_few_files(gold_ops.fact_sales(
-            silver["silver_sales"], written("dim_products"), written("dim_customers")),
-            silver["silver_sales"], "order_number", "product_key")),
+        ("fact_sales", lambda: spread_lines(gold_ops.fact_sales(
+            silver["silver_sales"], written("dim_products"), written("dim_customers")))),
         ("report_customers", lambda: reports.customer_report(
             written("fact_sales"), written("dim_customers"))),
         ("report_products", lambda: reports.product_report(

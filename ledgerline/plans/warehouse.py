@@ -11,39 +11,28 @@ than from the raw feeds.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import gold as gold_ops
-from ledgerline.operators.silver import build_silver
+from ledgerline.operators.silver import SilverTables
 from ledgerline.session import scratch_path, session_id
 from ledgerline.sources.raw import read_raw_tables
+from ledgerline.sources.schemas import RAW_TABLES
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread_lines(fact: DataFrame) -> DataFrame:
+    """Sales lines dealt over the shuffle partitions by order and product.
 
-
-def spread_if_few_files(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``df`` over the session's parallelism when ``source`` has fewer input
-    files than that.
-
-    A table written from a handful of files is itself a handful of files, and
-    every later scan of it runs in that many tasks.  Only then is a shuffle
-    added before the write, hashed on ``keys`` (no sort is needed, unlike a
-    round-robin spread); a source of many files (every large table) is written
-    as it is partitioned, without an extra exchange.
+    The written table then has even files, whatever files its source had, and later
+    scans of it use every core; the two columns together have no hot value.
     """
-    parallelism = default_parallelism(df.sparkSession)
-    if len(source.inputFiles()) < parallelism:
-        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
-    return df
+    return fact.repartition("order_number", "product_key")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -76,8 +65,8 @@ class Warehouse:
         return materialize(df, purpose) if self.materialize_gold else df
 
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
-        return build_silver(self.raw, self.now)
+    def silver(self) -> SilverTables:
+        return SilverTables(self.raw, self.now)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -105,8 +94,7 @@ class Warehouse:
         fact = gold_ops.fact_sales(
             self.silver["silver_sales"], self.dim_products, self.dim_customers)
         if self.materialize_gold:
-            fact = spread_if_few_files(fact, self.raw["crm_sales_details"],
-                                       "order_number", "product_key")
+            fact = spread_lines(fact)
         return self._keep(fact, "fact_sales")
 
     def gold(self) -> dict[str, DataFrame]:
@@ -129,24 +117,32 @@ class Warehouse:
         return [f"{prefix}{name}" for name in frames]
 
 
-_OPEN: dict[tuple, Warehouse] = {}
+_OPEN: dict[tuple, tuple[tuple, Warehouse]] = {}
 _LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, folder: str) -> tuple:
+    """(files, bytes, last change) of the raw tables; only file listings are read."""
+    paths = [os.path.join(folder, f"{table}.parquet") for table in RAW_TABLES]
+    return tuple(spark.read.format("binaryFile").load(paths).agg(
+        F.count("*"), F.sum("length"), F.max("modificationTime")).first())
+
+
 def open_warehouse(spark: SparkSession, folder: str,
                    now: dt.date | str | None = None) -> Warehouse:
     """The warehouse of a raw-table folder, built once per session, folder and date.
 
     Later calls in the same session reuse the materialized gold tables, as
-    queries against a published warehouse do.
+    queries against a published warehouse do, until a file of the folder changes.
     """
     day = str(now) if now is not None else dt.date.today().isoformat()
     key = (session_id(spark), folder, day)
+    state = source_state(spark, folder)
     with _LOCK:
-        wh = _OPEN.get(key)
-        if wh is None:
+        built_from, wh = _OPEN.get(key, (None, None))
+        if built_from != state:
             wh = Warehouse.from_folder(spark, folder, now)
-            _OPEN[key] = wh
+            _OPEN[key] = state, wh
         return wh
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import assign_surrogate_key
-from ledgerline.operators.reports import count_strictly_below, order_cadence, rfm_scores
+from ledgerline.operators.reports import count_strictly_below, order_cadence, rfm_scores, values_below
 
 
 def test_surrogate_keys_are_dense_and_ordered(spark):
@@ -17,9 +17,8 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     rows = [(rng.choice([None, *range(50)]), rng.choice([None, "a", "b", "c"]), i % 3)
             for i in range(2000)]
     df = spark.createDataFrame(rows, "k int, s string, x int")
-    for parts, single in ((1, 0), (3, 0), (16, 0), (8, 100_000)):
-        keyed = assign_surrogate_key(df, ["k", "s", "x"], "key", num_partitions=parts,
-                                     single_task_rows=single)
+    for parts in (1, 3, 16):
+        keyed = assign_surrogate_key(df, ["k", "s", "x"], "key", num_partitions=parts)
         got = sorted((r.key, r.k, r.s, r.x) for r in keyed.collect())
         assert [g[0] for g in got] == list(range(1, len(rows) + 1))
 
@@ -33,12 +32,10 @@ def test_count_strictly_below_matches_brute_force(spark):
     values = [rng.choice([None, *range(-5, 30)]) for _ in range(500)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
     present = [v for v in values if v is not None]
-    for single in (0, 100_000):
-        got = {r.id: r.w for r in count_strictly_below(df, "v", "w", num_partitions=4,
-                                                       single_task_rows=single).collect()}
-        for i, v in enumerate(values):
-            want = None if v is None else sum(1 for u in present if u < v)
-            assert got[i] == want
+    got = {r.id: r.w for r in count_strictly_below(df, "v", "w", num_partitions=4).collect()}
+    for i, v in enumerate(values):
+        want = None if v is None else sum(1 for u in present if u < v)
+        assert got[i] == want
 
 
 def test_order_cadence_telescopes(spark):
@@ -78,19 +75,16 @@ def test_rfm_scores_match_rank_formula(spark):
     assert {r.customer_key: r.rfm_cell for r in got.collect()} == expect
 
 
-def test_count_strictly_below_each_on_both_paths(spark):
-    from ledgerline.operators.reports import count_strictly_below_each
-
+def test_values_below_counts_every_measure(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice([None, *range(40)]), rng.randrange(-3, 500)) for i in range(700)]
     df = spark.createDataFrame(rows, "id int, a int, b long")
-    for single in (0, 100_000):
-        got = {r.id: (r.wa, r.wb) for r in count_strictly_below_each(
-            df, {"wa": "a", "wb": "b"}, num_partitions=5, single_task_rows=single).collect()}
-        for i, a, b in rows:
-            want_a = None if a is None else sum(1 for _, x, _ in rows if x is not None and x < a)
-            want_b = sum(1 for _, _, y in rows if y < b)
-            assert got[i] == (want_a, want_b)
+    got = {(r._m, r._v): (r._c, r._w) for r in values_below(df, [F.col("a"), F.col("b")], 5).collect()}
+    want = {}
+    for m in (0, 1):
+        values = [r[m + 1] for r in rows if r[m + 1] is not None]
+        want |= {(m, v): (values.count(v), sum(u < v for u in values)) for v in values}
+    assert got == want
 
 
 def test_next_within_key_with_a_hot_key(spark):
@@ -112,8 +106,6 @@ def test_next_within_key_with_a_hot_key(spark):
         return out
 
     want = brute()
-    for single in (0, 100_000):
-        got = {r.id: r.nt for r in next_within(df, ["k"], ["t", "id"], "t", "nt",
-                                               num_partitions=6,
-                                               single_task_rows=single).collect()}
-        assert got == want
+    got = {r.id: r.nt for r in next_within(df, ["k"], ["t", "id"], "t", "nt",
+                                           num_partitions=6).collect()}
+    assert got == want

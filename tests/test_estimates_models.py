@@ -90,7 +90,7 @@ def test_forecast_recovers_trend_and_season(spark):
         month = dt.date(first.year + t // 12, t % 12 + 1, 15)
         rows.append((month, int(round((10000 + 250 * t) * season[t % 12]))))
     fact = spark.createDataFrame(rows, "order_date date, sales_amount long")
-    got = models.monthly_sales_forecast(fact, horizon=12).collect()
+    got = models.monthly_sales_forecast(fact, 12, dt.date(2011, 1, 1), dt.date(2014, 12, 31)).collect()
     assert [r.forecast_month for r in got] == [dt.date(2015, m, 1) for m in range(1, 13)]
     for r in got:
         t = 48 + r.forecast_month.month - 1
@@ -98,6 +98,15 @@ def test_forecast_recovers_trend_and_season(spark):
         assert math.isclose(r.forecast_sales, want, rel_tol=0.03), (r, want)
 
 
+def test_forecast_leaves_out_part_months(spark):
+    # Made-up sales of 100 a day; the first and the last month are known only in part.
+    days = [dt.date(2012, 1, 20) + dt.timedelta(i) for i in range(750)]
+    fact = spark.createDataFrame([(d, 100) for d in days], "order_date date, sales_amount long")
+    got = models.monthly_sales_forecast(fact, horizon=2).collect()
+    assert [r.forecast_month for r in got] == [dt.date(2014, 2, 1), dt.date(2014, 3, 1)]
+    assert all(2700 <= r.forecast_sales <= 3200 for r in got)
+
+
 def test_models_score_after_an_observation_in_the_session(spark):
     from pyspark.sql import Observation
 

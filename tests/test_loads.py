@@ -95,3 +95,29 @@ def test_refresh_is_repeatable(spark, tmp_path, layout):
     assert len(inventory) == 17 and inventory[("silver", "silver_customers")] == 2
     audit = loads.read_audit(spark, layout).groupBy("status").count().collect()
     assert {r.status: r["count"] for r in audit} == {"ok": 34}
+
+
+def test_gold_tables_are_published_together_or_not_at_all(spark, tmp_path, layout, monkeypatch):
+    feeds = write_feeds(str(tmp_path / "feeds"))
+    loads.warehouse_refresh(spark, feeds, layout, dt.datetime(2014, 3, 1))
+    before = {t: spark.table(layout.table("gold", t)).inputFiles() for t in loads.GOLD_TABLES}
+    switch = loads._switch
+
+    def failing(session, table, path):
+        if table.endswith("fact_sales"):
+            raise OSError("made-up failure of the catalog")
+        switch(session, table, path)
+
+    monkeypatch.setattr(loads, "_switch", failing)
+    with pytest.raises(loads.LoadError):
+        loads.publish_gold(spark, layout)
+    assert {t: spark.table(layout.table("gold", t)).inputFiles() for t in loads.GOLD_TABLES} == before
+
+
+def test_an_unreadable_bronze_table_is_audited(spark, tmp_path, layout):
+    loads.load_bronze(spark, write_feeds(str(tmp_path / "feeds")), layout)
+    spark.sql(f"DROP TABLE {layout.table('bronze', 'crm_prd_info')}")
+    with pytest.raises(loads.LoadError):
+        loads.load_silver(spark, layout, run_id="no-products")
+    audit = {r.table_name: r.status for r in loads.read_audit(spark, layout, "no-products").collect()}
+    assert audit == {"silver_customers": "ok", "silver_products": "failed"}

@@ -4,6 +4,7 @@ column pruning and filter pushdown at the scan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import explore, trends
 from ledgerline.operators.sql import reference_sql_names
@@ -55,23 +56,47 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     assert "product_ranking" in capsys.readouterr().out
 
 
-def test_fact_join_beyond_broadcast_bound_gives_same_rows(spark, sf0001):
+def test_fact_join_splits_a_hot_product(spark):
     from collections import Counter
 
     from ledgerline.operators import gold
 
-    wh = open_warehouse(spark, sf0001)
-    sales = wh.silver["silver_sales"]
-    small = gold.fact_sales(sales, wh.dim_products, wh.dim_customers)
-    large = gold.fact_sales(sales, wh.dim_products, wh.dim_customers, max_broadcast_rows=0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    # Made-up lines, half of them of one product.
+    lines = spark.range(0, 40_000, 1, 8).selectExpr(
+        "concat('SO', id) sls_ord_num", "if(id % 2 = 0, 'HOT', concat('P', id % 500)) sls_prd_key",
+        "id % 700 sls_cust_id", "date'2013-01-01' sls_order_dt", "date'2013-01-02' sls_ship_dt",
+        "date'2013-01-03' sls_due_dt", "id sls_sales", "1 sls_quantity", "id sls_price")
+    products = lines.select(F.col("sls_prd_key").alias("product_number")).distinct().withColumn(
+        "product_key", F.xxhash64("product_number"))
+    customers = spark.range(600).selectExpr("id customer_id", "id + 1 customer_key")
+    fact = gold.fact_sales(lines, products, customers)
+    expected = Counter(map(tuple, fact.collect()))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
     try:
-        plan = large._jdf.queryExecution().executedPlan().toString()
-        rows_large = Counter(tuple(r) for r in large.collect())
+        shuffled = gold.fact_sales(lines, products, customers)
+        assert Counter(map(tuple, shuffled.collect())) == expected
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert rows_large == Counter(tuple(r) for r in small.collect())
+        for name in limits:
+            spark.conf.unset(name)
+    assert "SortMergeJoin(skew=true)" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_a_changed_raw_table_is_read_again(spark, sf0001, tmp_path):
+    from ledgerline.plans import jobs
+    from ledgerline.sources.schemas import RAW_TABLES
+
+    folder = str(tmp_path)
+    for table in RAW_TABLES:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    first = jobs.total_sales(spark, folder).first()[0]
+    assert open_warehouse(spark, folder) is open_warehouse(spark, folder)
+    spark.read.parquet(f"{sf0001}/crm_sales_details.parquet").write.mode("append").parquet(
+        f"{folder}/crm_sales_details.parquet")
+    assert jobs.total_sales(spark, folder).first()[0] == 2 * first

@@ -86,3 +86,17 @@ def test_fanout_checks_and_doubled_fact_lines(spark):
         [("SO1", "P1", 1, 20120105, 20120110, 20120115, 10, 1, 10)], RAW_SCHEMAS["crm_sales_details"]))
     # One line, two product rows and two customer rows: four fact rows.
     assert gold.fact_sales(sales, dim_p, dim_c).count() == 4
+
+
+def test_preview_validity_of_two_keys(spark):
+    # Made-up versions of the two default keys and of a third one that isn't listed.
+    day = dt.datetime
+    rows = [(3, "AC-HE-HL-U509", day(2013, 7, 1), None), (1, "AC-HE-HL-U509", day(2011, 7, 1), day(2007, 12, 28)),
+            (2, "AC-HE-HL-U509", day(2012, 7, 1), day(2008, 12, 27)), (4, "AC-HE-HL-U509-R", day(2012, 3, 1), None),
+            (5, "AC-HE-HL-U509-R", day(2012, 3, 1), None), (6, "AC-HE-HL-U510", day(2012, 1, 1), None)]
+    products = spark.createDataFrame(rows, "prd_id int, prd_key string, prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz")
+    products = products.selectExpr("*", "'Helmet' prd_nm", "12 prd_cost", "'S' prd_line")
+    got = {r.prd_id: (r.cat_id, r.prd_key, r.prd_end_dt_test) for r in quality.preview_validity(products).collect()}
+    assert got == {1: ("AC_HE", "HL-U509", day(2012, 6, 30)), 2: ("AC_HE", "HL-U509", day(2013, 6, 30)),
+                   3: ("AC_HE", "HL-U509", None), 4: ("AC_HE", "HL-U509-R", day(2012, 2, 29)),
+                   5: ("AC_HE", "HL-U509-R", None)}
