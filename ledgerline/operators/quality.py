@@ -204,14 +204,16 @@ def check_sales_consistency(sales: DataFrame) -> DataFrame:
 
 def sales_line_check_counts(sales: DataFrame, products: DataFrame,
                             customers: DataFrame) -> DataFrame:
-    """Violation counts of the six checks over raw sales lines in one pass.
+    """Violation counts of five checks over raw sales lines in one pass.
 
     Equal to counting the rows of :func:`check_int_date_format`,
     :func:`check_int_date_range`, :func:`check_order_sequence` (on the
-    cleansed dates), :func:`check_sales_consistency`, :func:`check_sales_product`
+    cleansed dates), :func:`check_sales_product`
     and :func:`check_sales_customer`, but the largest table is scanned once:
     the two key lookups are left joins against the distinct reference keys,
     and the counts are one aggregate.
+    :func:`check_sales_consistency` counts distinct amounts, which would copy every
+    joined line, so it has a narrow scan of its own.
     Returns ``(check_name, violations)`` rows.
     """
     prod_keys = (products.select(join_key("prd_key").alias("_pk"))
@@ -226,13 +228,10 @@ def sales_line_check_counts(sales: DataFrame, products: DataFrame,
         return sum((F.col(c).isNotNull() & pred(F.col(c))).cast("long") for c in INT_DATE_COLUMNS)
 
     dates = [parse_int_date(c) for c in INT_DATE_COLUMNS]
-    s, q, p = (F.col(c) for c in ("sls_sales", "sls_quantity", "sls_price"))
     counts = flagged.agg(
         F.sum(per_column(bad_int_date_format)).alias("check_int_date_format"),
         F.sum(per_column(outside_int_date_range)).alias("check_int_date_range"),
         F.count_if(order_out_of_sequence(*dates)).alias("check_order_sequence"),
-        F.count_distinct(F.when(inconsistent_amounts(s, q, p), F.struct(s, q, p)))
-        .alias("check_sales_consistency"),
         F.count_if(F.col("_probe_p").isNotNull() & F.col("_has_p").isNull())
         .alias("check_sales_product"),
         F.count_if(F.col("sls_cust_id").isNotNull() & F.col("_has_c").isNull())

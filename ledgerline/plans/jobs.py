@@ -412,13 +412,13 @@ SCORECARD_CHECKS = (
 
 #: Checks over raw sales lines whose counts come from one fused pass.
 SALES_LINE_CHECKS = ("check_int_date_format", "check_int_date_range", "check_order_sequence",
-                     "check_sales_consistency", "check_sales_product", "check_sales_customer")
+                     "check_sales_product", "check_sales_customer")
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every data-quality check over one warehouse snapshot, counted in one job.
 
-    The six checks over raw sales lines are counted in a single pass over
+    Five checks over raw sales lines are counted in a single pass over
     that table; the others are counted from their offending rows.
     """
     wh = _wh(spark, folder)
