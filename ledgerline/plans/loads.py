@@ -40,6 +40,8 @@ from ledgerline.sources.schemas import RAW_TABLES, raw_schema
 LAYERS = ("bronze", "silver", "gold")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "report_customers",
                "report_products")
+#: Stored beside the silver customers but not a column of the table: the raw row kept for each id.
+CUSTOMER_SOURCE = "source_row"
 AUDIT_SCHEMA = ("run_id string, layer string, table_name string, row_count bigint, "
                 "seconds double, status string, error string")
 
@@ -98,7 +100,8 @@ def _switch(spark: SparkSession, table: str, path: str) -> None:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        columns = spark.read.parquet(path).drop(CUSTOMER_SOURCE).schema
+        spark.catalog.createTable(table, path, "parquet", columns)
 
 
 def _location(spark: SparkSession, table: str) -> str | None:
@@ -188,6 +191,12 @@ def _stamp(df: DataFrame, now: dt.datetime) -> DataFrame:
     return df.withColumn("dwh_create_date", F.lit(now.isoformat(" ")).cast("timestamp_ntz"))
 
 
+def _stored_customers(crm_cust_info: DataFrame) -> DataFrame:
+    """Silver customers and the raw row kept for each id, which later merges compare with."""
+    kept = F.struct(*[f.name for f in raw_schema("crm_cust_info").fields]).alias(CUSTOMER_SOURCE)
+    return cleanse_customers(latest_customer_rows(crm_cust_info), kept)
+
+
 def load_silver(spark: SparkSession, layout: WarehouseLayout, now: dt.datetime | None = None,
                 run_id: str | None = None) -> DataFrame:
     """Rebuild the six silver tables from the bronze tables and stamp the load time."""
@@ -197,6 +206,8 @@ def load_silver(spark: SparkSession, layout: WarehouseLayout, now: dt.datetime |
     def build(name: str) -> DataFrame:
         # Bronze is read here, so that a table that can't be read is audited.
         raw = spark.table(layout.table("bronze", SILVER_SOURCES[name]))
+        if name == "silver_customers":
+            return _stamp(_stored_customers(raw), now)
         return _stamp(silver_table(name, raw, now.date()), now)
 
     builders = [(t, (lambda t=t: build(t))) for t in SILVER_TABLES]
@@ -288,32 +299,28 @@ def table_inventory(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     return out
 
 
-CUSTOMER_SOURCE = "source_row"
-
-
 def upsert_silver_customers(spark: SparkSession, layout: WarehouseLayout, batch: DataFrame,
                             now: dt.datetime | None = None,
                             run_id: str | None = None) -> DataFrame:
     """Merge a batch of raw customer rows into the stored silver customers.
 
-    The stored table keeps, beside the silver columns, the raw row that won for
-    each id (``source_row``), because the tie rule reads raw values.  The
-    merge picks per id among the stored winners and the batch's rows with the
-    same rule as a full build, so after any sequence of batches the table
-    equals a full rebuild over all rows seen; merging a batch twice changes
-    nothing.  The new table is written to a fresh version and switched in
-    only when complete, so a rerun of an interrupted merge is safe.
+    The table may come from :func:`load_silver` or from an earlier merge; without
+    one the batch is the first.  Its folder also holds the raw row that won for each
+    id, because the tie rule reads raw values.  The merge picks per id among these
+    winners and the batch's rows with the same rule as a full build, so after any
+    sequence of batches the table equals a full rebuild over all rows seen; merging
+    a batch twice changes nothing.  The new table is written to a fresh version and
+    switched in only when complete, so a rerun of an interrupted merge is safe.
     """
     run_id = run_id or new_run_id()
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     table = layout.table("silver", "silver_customers")
-    raw_cols = [f.name for f in raw_schema("crm_cust_info").fields]
-    candidates = batch.select(*raw_cols)
-    if spark.catalog.tableExists(table):
-        stored = spark.table(table)
-        if CUSTOMER_SOURCE not in stored.columns:
-            raise LoadError(f"{table} has no {CUSTOMER_SOURCE}; build it with this job")
-        candidates = candidates.unionByName(stored.select(f"{CUSTOMER_SOURCE}.*"))
-    winners = latest_customer_rows(candidates)
-    merged = _stamp(cleanse_customers(winners, F.struct(*raw_cols).alias(CUSTOMER_SOURCE)), now)
-    return write_layer(spark, layout, "silver", [("silver_customers", lambda: merged)], run_id)
+
+    def merged() -> DataFrame:
+        rows = batch.select(*[f.name for f in raw_schema("crm_cust_info").fields])
+        folder = _location(spark, table)
+        if folder is not None:
+            rows = rows.unionByName(spark.read.parquet(folder).select(f"{CUSTOMER_SOURCE}.*"))
+        return _stamp(_stored_customers(rows), now)
+
+    return write_layer(spark, layout, "silver", [("silver_customers", merged)], run_id)

@@ -121,3 +121,26 @@ def test_an_unreadable_bronze_table_is_audited(spark, tmp_path, layout):
         loads.load_silver(spark, layout, run_id="no-products")
     audit = {r.table_name: r.status for r in loads.read_audit(spark, layout, "no-products").collect()}
     assert audit == {"silver_customers": "ok", "silver_products": "failed"}
+
+
+def test_customer_batches_merge_into_the_loaded_table(spark, tmp_path, layout):
+    now = dt.datetime(2014, 3, 1, 12, 0, 0)
+    header, *rows = FEEDS["crm_cust_info"]
+    later = ["1,CU01,Al,Lee,S,F,2020-01-01",  # the same date as the stored row: ties go by raw name
+             "2,CU02,Bo,Dated,M,F,2013-01-01", "3,CU03,New,One,S,M,2013-01-01"]
+    oldest = ["3,CU03,Old,One,S,M,2012-01-01", "2,CU02,Bo,Undated,S,M,"]
+    loads.load_bronze(spark, write_feeds(str(tmp_path / "all"), {"crm_cust_info": [header, *rows, *later, *oldest]}), layout)
+    table, name = layout.table("silver", "silver_customers"), layout.table("bronze", "crm_cust_info")
+    loads.load_silver(spark, layout, now)
+    expected, columns = sorted(map(tuple, spark.table(table).collect())), spark.table(table).columns
+    batches = {}
+    for label, part in (("later", later), ("oldest", oldest), ("first", rows)):
+        loads.load_bronze(spark, write_feeds(str(tmp_path / label), {"crm_cust_info": [header, *part]}), layout)
+        batches[label] = spark.createDataFrame(spark.table(name).collect(), spark.table(name).schema)
+    loads.load_silver(spark, layout, now)
+    assert sorted(map(tuple, spark.table(table).collect())) != expected
+    for label in ("later", "later", "oldest", "first"):
+        loads.upsert_silver_customers(spark, layout, batches[label], now)
+    assert sorted(map(tuple, spark.table(table).collect())) == expected
+    assert spark.table(table).columns == columns == [
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "dwh_create_date"]
