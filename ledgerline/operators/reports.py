@@ -45,7 +45,8 @@ def customer_report(fact: DataFrame, cust: DataFrame, as_of: dt.date | str = "20
     sales; undated sales count.
 
     ``short_tenure_label`` (for example ``'New'``) labels customers below
-    ``vip_months`` of lifespan instead of calling them Regular;
+    ``vip_months`` of lifespan, and those of unknown lifespan or spending, instead
+    of calling them Regular;
     ``unknown_age_label`` labels an unknown age instead of the oldest band.
     """
     as_of_c, age_c = as_date(as_of), as_date(age_as_of)
@@ -67,7 +68,8 @@ def customer_report(fact: DataFrame, cust: DataFrame, as_of: dt.date | str = "20
     lifespan = month_diff("_first", "date_of_last_order")
     tier = F.when((lifespan >= vip_months) & (F.col("total_lifetime_sales") > vip_spend), "VIP")
     if short_tenure_label is not None:
-        tier = tier.when(lifespan >= vip_months, "Regular").otherwise(short_tenure_label)
+        regular = (lifespan >= vip_months) & (F.col("total_lifetime_sales") <= vip_spend)
+        tier = tier.when(regular, "Regular").otherwise(short_tenure_label)
     else:
         tier = tier.otherwise("Regular")
     return joined.select(

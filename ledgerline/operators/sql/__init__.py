@@ -2,7 +2,8 @@
 
 ``warehouse_tables.sql`` defines the silver and gold tables as a WITH list over
 the six raw tables; each ``<query>.sql`` continues that list (a leading comma
-adds more CTEs) and ends with the query's SELECT.  The statements are written
+adds more CTEs) and ends with the query's SELECT; ``{name}`` in it stands for the
+complete statement of another query.  The statements are written
 in the plain form (global numbering, ``lead`` gaps, separate aggregates) so
 that they check the distributed rewrites of the Spark jobs independently.
 Query files live beside the code of their query: here for the batch
@@ -11,6 +12,7 @@ operators, in :mod:`ledgerline.streaming` for the streaming jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 BASE = "warehouse_tables"
@@ -38,7 +40,8 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement for one query: the warehouse tables, then its body."""
-    return _read(BASE).rstrip() + "\n" + _read(name).strip() + "\n"
+    body = re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), _read(name).strip())
+    return _read(BASE).rstrip() + "\n" + body + "\n"
 
 
 def warehouse_tables_sql() -> str:

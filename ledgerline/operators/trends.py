@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import full_name, hundredths, int_div, month_diff, percent_text, ratio2
+from ledgerline.functions import full_name, hundredths, int_div, join_key, month_diff, percent_text, ratio2
 from ledgerline.operators.explore import sales_by_product_key
 
 
@@ -125,6 +125,87 @@ def running_sales(fact: DataFrame, reset: str = "month") -> DataFrame:
     ).orderBy("month_year_combo")
 
 
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each month's new buyers who order again, by months since their first order.
+
+    The lines are reduced to the set of ordering months of each customer, which is
+    bounded by the calendar, before cohorts are counted.
+    """
+    month = F.trunc("order_date", "month")
+    customers = dated(fact).where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.min(month).alias("cohort_month"), F.collect_set(month).alias("_months"))
+    active = (customers.select("cohort_month", F.explode("_months").alias("_month"))
+              .groupBy("cohort_month", month_diff("cohort_month", "_month").alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # Every customer is active in the first month, so that row holds the size.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since_first", "cohort_size", "active_customers",
+        ratio2(F.col("active_customers") * 100, "cohort_size").alias("retention_percent"))
+
+
+def sales_margin(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Yearly margin by category, each line costed with the product version of its order date.
+
+    The arguments are silver tables.  Of several versions valid on a day the one that
+    started last counts.  Lines without a version, an amount or a quantity are in no sum;
+    they are counted in ``lines_without_margin``.  Lines are summed by product and day
+    before they meet the versions, so a product with many lines is no hot key.
+    """
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = (sales.where(F.col("sls_order_dt").isNotNull())
+            .groupBy(join_key("sls_prd_key").alias("_product"), F.col("sls_order_dt").alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_lines"), F.count_if(whole).alias("_whole"),
+                 F.coalesce(F.sum(F.when(whole, F.col("sls_sales"))), F.lit(0)).alias("_sales"),
+                 F.coalesce(F.sum(F.when(whole, F.col("sls_quantity"))), F.lit(0)).alias("_quantity")))
+    names = categories.groupBy(join_key("id").alias("_id")).agg(F.min("cat").alias("category"))
+    versions = products.select(
+        join_key("prd_key").alias("_key"), "prd_start_dt", "prd_end_dt",
+        F.struct((-F.unix_date("prd_start_dt")).alias("age"), F.col("prd_id").isNull().alias("unnumbered"),
+                 (-F.col("prd_id")).alias("number"), "cat_id", "prd_cost").alias("_version"))
+    valid = ((F.col("_product") == F.col("_key")) & (F.col("prd_start_dt") <= F.col("_day"))
+             & (F.col("prd_end_dt").isNull() | (F.col("_day") <= F.col("prd_end_dt"))))
+    totals = ["_lines", "_whole", "_sales", "_quantity"]
+    costed = (days.join(versions, valid, "left").groupBy("_product", "_day")
+              .agg(F.min("_version").alias("_version"), *[F.first(c).alias(c) for c in totals])
+              .join(names, join_key(F.col("_version.cat_id")) == F.col("_id"), "left"))
+    known = F.col("_version").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(known, value)), F.lit(0)).cast("long")
+
+    yearly = costed.groupBy(F.year("_day").alias("order_year"), "category").agg(
+        total(F.col("_sales")).alias("total_sales"),
+        total(F.col("_quantity") * F.col("_version.prd_cost")).alias("total_cost"),
+        F.sum(F.col("_lines") - F.when(known, F.col("_whole")).otherwise(0)).alias("lines_without_margin"))
+    margin = F.col("total_sales") - F.col("total_cost")
+    return yearly.select("order_year", "category", "total_sales", "total_cost", margin.alias("margin"),
+                         ratio2(margin * 100, "total_sales").alias("margin_percent"), "lines_without_margin")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in common orders, and how much more often than chance (``lift``).
+
+    ``lines`` are raw sales lines.  A product counts once per order.
+    """
+    items = lines.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
+        F.col("sls_ord_num").alias("_order"), join_key("sls_prd_key").alias("_product")).distinct()
+    pairs = (items.withColumnRenamed("_product", "product_a")
+             .join(items.withColumnRenamed("_product", "product_b"), "_order")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = items.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
+    everyone = items.agg(F.count_distinct("_order").alias("_all"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.select(F.col("_product").alias(f"product_{side}"),
+                                         F.col("_orders").alias(f"orders_{side}")), f"product_{side}")
+    # One row: the number of orders.
+    return pairs.crossJoin(F.broadcast(everyone)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("_all")
+         / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def product_yearly_performance(fact: DataFrame, prod: DataFrame) -> DataFrame:
     """Yearly sales per product name against the name's mean year and previous year."""
     per_key_year = dated(fact).groupBy(

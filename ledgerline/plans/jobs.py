@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerline import streaming
 from ledgerline.operators import estimates, explore, models, quality, reports, trends
+from ledgerline.operators.silver import silver_sales as silver_lines
 from ledgerline.plans.warehouse import open_warehouse
 from ledgerline.session import scratch_path
+from ledgerline.sources.raw import read_raw_table
 
 
 def _wh(spark: SparkSession, folder: str):
@@ -205,6 +207,22 @@ def running_sales(spark: SparkSession, folder: str) -> DataFrame:
     return trends.running_sales(_wh(spark, folder).fact_sales)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new buyers who order again in later months."""
+    return trends.cohort_retention(_wh(spark, folder).fact_sales)
+
+
+def sales_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly margin by category at the cost valid on each order date."""
+    silver = _wh(spark, folder).silver
+    return trends.sales_margin(silver["silver_sales"], silver["silver_products"], silver["silver_categories"])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy in the same order."""
+    return trends.products_bought_together(_raw(spark, folder, "crm_sales_details"))
+
+
 def product_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return trends.product_yearly_performance(wh.fact_sales, wh.dim_products)
@@ -479,5 +497,11 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_risk_model(_wh(spark, folder).fact_sales)
 
 
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn risk of every web shop customer at a past date, beside what they then did."""
+    lines = read_raw_table(spark, folder, "crm_web_sales", like="crm_sales_details")
+    return models.churn_backtest(silver_lines(lines))
+
+
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.monthly_sales_forecast(_wh(spark, folder).fact_sales)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerline.sources.schemas import RAW_TABLES, raw_schema
 
 
-def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw table from ``<folder>/<table>.parquet``, cast to its declared schema.
+def read_raw_table(spark: SparkSession, folder: str, table: str,
+                   like: str | None = None) -> DataFrame:
+    """One raw table from ``<folder>/<table>.parquet``, cast to its declared schema
+    or to that of the table named by ``like``.
 
     Columns are selected by name and cast to the declared types so that a
     narrower stored type (for example a 32-bit id) still yields the declared
@@ -19,7 +21,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     casts sit above the scan.
     """
     df = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
-    schema = raw_schema(table)
+    schema = raw_schema(like or table)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

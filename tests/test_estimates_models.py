@@ -115,3 +115,22 @@ def test_models_score_after_an_observation_in_the_session(spark):
     assert seen.get["n"] == 5
     fact = made_up_fact(spark, customers=200, seed=8)
     assert models.churn_risk_model(fact, horizon_days=120).count() == 200
+
+
+def test_backtest_learns_from_lines_before_the_cutoff_only(spark):
+    made_up = made_up_fact(spark).select(
+        F.col("customer_key").alias("sls_cust_id"), F.col("order_number").alias("sls_ord_num"),
+        F.col("product_key").cast("string").alias("sls_prd_key"), F.col("order_date").alias("sls_order_dt"),
+        F.col("sales_amount").alias("sls_sales"))
+    last = made_up.agg(F.max("sls_order_dt")).first()[0]
+    cutoff = last - dt.timedelta(days=120)
+    before = made_up.where(F.col("sls_order_dt") < F.lit(cutoff))
+    whole = {r.customer_id: r for r in models.churn_backtest(made_up, cutoff, 120).collect()}
+    cut = {r.customer_id: r for r in models.churn_backtest(before, cutoff, 120).collect()}
+    assert set(whole) == set(cut) == {r[0] for r in before.select("sls_cust_id").distinct().collect()}
+    assert all(abs(whole[c].churn_probability - cut[c].churn_probability) < 1e-9 for c in cut)
+    assert all(r.churned for r in cut.values())
+    back = {r[0] for r in made_up.where(F.col("sls_order_dt") >= F.lit(cutoff)).select("sls_cust_id").distinct().collect()}
+    assert {c for c, r in whole.items() if not r.churned} == back & set(whole)
+    early = models.churn_backtest(made_up, made_up.agg(F.min("sls_order_dt")).first()[0] + dt.timedelta(days=1), 120)
+    assert {r.churn_probability for r in early.collect()} == {0.5}
