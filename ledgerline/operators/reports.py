@@ -150,9 +150,8 @@ def high_value_percentiles(fact: DataFrame, min_sales: int = 4000) -> DataFrame:
     buyers = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("total_customer_sales"))
     ranked = count_strictly_below(buyers, "total_customer_sales", "_less")
-    percentile = 1 + F.floor(100 * F.col("_less") / F.col("_buyers"))
-    return ranked.where(F.col("total_customer_sales") >= min_sales).crossJoin(
-        F.broadcast(buyers.agg(F.count("*").alias("_buyers")))).select(
+    percentile = 1 + F.floor(100 * F.col("_less") / buyers.agg(F.count("*")).scalar())
+    return ranked.where(F.col("total_customer_sales") >= min_sales).select(
         "customer_key", "total_customer_sales", percentile.cast("int").alias("spend_percentile"))
 
 

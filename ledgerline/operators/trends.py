@@ -195,14 +195,13 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
              .where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     orders = items.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
-    everyone = items.agg(F.count_distinct("_order").alias("_all"))
+    everyone = items.agg(F.count_distinct("_order")).scalar()
     for side in ("a", "b"):
         pairs = pairs.join(orders.select(F.col("_product").alias(f"product_{side}"),
                                          F.col("_orders").alias(f"orders_{side}")), f"product_{side}")
-    # One row: the number of orders.
-    return pairs.crossJoin(F.broadcast(everyone)).select(
+    return pairs.select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b",
-        (F.col("orders_together").cast("double") * F.col("_all")
+        (F.col("orders_together").cast("double") * everyone
          / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
