@@ -51,7 +51,28 @@ CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++",
             0.8, "card|credit|debit|visa|payment|paid")
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
              f"length({_DIGITS}) BETWEEN 8 AND 15", 0.7, "phone|call|tel|mobile|fax|whatsapp")
-IBAN = Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+#: Length of account numbers without blanks, and the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers end where their country's length says, whatever word follows.
+
+    Those of countries that are not listed may have any length.
+    """
+    known = "|".join("|".join(codes.split()) for codes in _IBAN_COUNTRIES.values())
+    forms = [rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+             + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, codes in _IBAN_COUNTRIES.items()]
+    forms.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
+IBAN = Kind("iban", _iban_pattern(),
             f"length(regexp_replace(m, ' ', '')) BETWEEN 15 AND 34 AND {_MOD_97} = 1",
             0.9, "iban|account|bank|transfer")
 #: Nine digits in the form of a United States social security number: only its context

@@ -86,6 +86,8 @@ def test_personal_data_spans(spark):
         "é 1.2.3.4.5.6.7.8 256.1.1.1": [("ip", 2, 9), ("ip", 10, 17)],
         "4111 1111 1111 1111 4111111111111112": [], "4111-1111-1111-1111": [("card", 0, 19)],
         "+49 (30) 1234567. +1 2": [("phone", 0, 16)], "DE89 3704 0044 0532 0130 00": [("iban", 0, 27)],
+        "ES91 2100 0418 4502 0005 1332 BIC": [("iban", 0, 29)], "AT61 1904 3002 3457 3201 EUR 5": [("iban", 0, 24)],
+        "NO93 8601 1117 947 OK": [("iban", 0, 18)], "XX89 1234 5678 9012": [("iban", 0, 19)],
         "DE88 3704 0044 0532 0130 00": [], "ssn 123-45-6789": [("ssn", 4, 15)], "part 123-45-6789": [],
         "a" * 100000: [], "a@" + "b." * 20000 + "c": [("email", 0, 40003)], "": [], None: []}
     docs = spark.createDataFrame([(text,) for text in cases], "text string")
