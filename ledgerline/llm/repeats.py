@@ -6,6 +6,9 @@ have equal anchors. Only the suffixes at anchors that occur more than once are s
 each block of documents sorts its own and front-codes the run; a shard merges the runs
 of all blocks, keeping the lengths of common prefixes, and these tell which windows
 around an anchor are equal.
+
+An anchor in very many places would fill its shard. Its windows are dealt to the shards
+one by one instead, by their own hash, each block sending only the earliest place of each.
 """
 
 from __future__ import annotations
@@ -23,10 +26,14 @@ from ledgerline.llm.text import counted, mix, prefix_hashes, runs, span_hashes
 WINDOW, ANCHOR = 100, 32
 #: An anchor starts at one of this many positions of its window.
 REACH = WINDOW - ANCHOR + 1
-_RUN = ("shard int, block bigint, shared binary, rest binary, before binary, about binary, done binary")
+#: Places in the corpus above which the windows of an anchor are dealt out one by one.
+COMMON = 1 << 16
+_RUN = ("shard int, block bigint, shared binary, rest binary, before binary, about binary, windows binary, done binary")
 #: Where an anchor stands (row, document, position), the windows it serves, counted by how
 #: far before the anchor they start.
 _ABOUT = np.dtype([("row", "<i8"), ("id", "<i8"), ("at", "<i4"), ("least", "<i4"), ("most", "<i4")])
+#: A window of a common anchor: its hash and where it starts.
+_PLACED = np.dtype([("key", "<u8"), ("id", "<i8"), ("at", "<i4"), ("row", "<i8")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
@@ -65,6 +72,8 @@ def earlier_windows(about: np.ndarray, shared: np.ndarray, before: np.ndarray) -
     one before; ``before`` holds the text in front, nearest byte first.
     """
     farthest, nearest = np.full(len(about), -1), np.full(len(about), -1)
+    if not len(about):
+        return farthest, nearest
     front = np.full(len(about), 0x9E3779B97F4A7C15, np.uint64)
     order = np.lexsort([about["at"], about["id"]])
     place = np.empty(len(about), np.int64)  # the same for equal (document, position)
@@ -109,17 +118,66 @@ def joined(spans: np.ndarray) -> np.ndarray:
     return out
 
 
-def sorted_runs(group: pa.Table, repeated: np.ndarray, shards: int) -> pa.Table:
-    """The front-coded suffix runs of one block, one for each shard.
+def placed_windows(offsets: np.ndarray, data: np.ndarray, first: np.ndarray, last: np.ndarray,
+                   ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The windows that start from each ``first`` to its ``last``; ids and rows are those of the texts."""
+    count = last - first + 1
+    starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    text = np.searchsorted(offsets, starts, "right") - 1
+    out = np.zeros(len(starts), _PLACED)
+    out["key"] = span_hashes(prefix_hashes(data), starts, starts + WINDOW)
+    out["id"], out["at"], out["row"] = ids[text], starts - offsets[text], rows[text]
+    return out
+
+
+def earliest_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at the earliest place of each key, by key, and the spans of the later ones."""
+    if not len(windows):
+        return windows, np.zeros(0, _SPAN)
+    windows = windows[np.lexsort([windows[name] for name in ("row", "at", "id", "key")])]
+    windows = windows[np.concatenate([[True], windows[1:] != windows[:-1]])]
+    first = np.concatenate([[True], windows["key"][1:] != windows["key"][:-1]])
+    later = _later(windows, windows[first])
+    return windows[~later], _window_spans(windows[later])
+
+
+def _later(windows: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    least = earliest[np.searchsorted(earliest["key"], windows["key"])]
+    return (windows["id"] != least["id"]) | (windows["at"] != least["at"])
+
+
+def _window_spans(windows: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(windows), _SPAN)
+    out["row"], out["start"], out["end"] = windows["row"], windows["at"], windows["at"] + WINDOW
+    return joined(out)
+
+
+def _among(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Positions of the hashes that occur in the ascending keys."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes)
+
+
+def sorted_runs(group: pa.Table, repeated: np.ndarray, common: np.ndarray, shards: int) -> pa.Table:
+    """The front-coded suffix runs and the windows of common anchors of one block, for each shard.
 
     Of anchors whose windows are equal throughout only the earliest is sent on; the windows
     of the others are known to be repeats.
     """
-    keys, after, before, about = [], [], [], []
+    keys, after, before, about = ([np.zeros(0, np.uint64)], [np.zeros((0, WINDOW), np.uint8)],
+                                  [np.zeros((0, REACH - 1), np.uint8)], [np.zeros(0, _ABOUT)])
+    windows, done = [np.zeros(0, _PLACED)], [np.zeros(0, _SPAN)]
     for row, offsets, data in runs(group.column("text")):
         hashes, at, first, last = anchors(offsets, data)
-        own = np.searchsorted(repeated, hashes)
-        own = np.flatnonzero(repeated[np.minimum(own, len(repeated) - 1)] == hashes) if len(repeated) else own[:0]
+        own = _among(hashes, common)
+        if len(own):
+            here = slice(row, row + len(offsets) - 1)
+            found, later = earliest_places(placed_windows(
+                offsets, data, first[own], last[own], group.column("order").to_numpy()[here], group.column("row").to_numpy()[here]))
+            windows.append(found)
+            done.append(later)
+        own = _among(hashes, repeated)
         if not len(own):
             continue
         hashes, at, first, last = hashes[own], at[own], first[own], last[own]
@@ -137,27 +195,31 @@ def sorted_runs(group: pa.Table, repeated: np.ndarray, shards: int) -> pa.Table:
             held.append(value)
     block = group.column("block")[0].as_py()
     names = [part.split()[0] for part in _RUN.split(", ")]
-    if not keys:
-        return pa.table([pa.array([], t) for t in (pa.int32(), pa.int64(), *[pa.binary()] * 5)], names=names)
+    windows, later = earliest_places(np.concatenate(windows))
+    done.append(later)
     keys, after, before, about = map(np.concatenate, (keys, after, before, about))
     whole = np.hstack([after, before, about["least"][:, None].astype(np.uint8), about["most"][:, None].astype(np.uint8)])
     order = _by_bytes(whole, about)
     keys, after, before, about, whole = keys[order], after[order], before[order], about[order], whole[order]
-    later = np.concatenate([[False], (whole[1:] == whole[:-1]).all(axis=1)])
+    later = np.zeros(len(whole), bool)
+    later[1:] = (whole[1:] == whole[:-1]).all(axis=1)
     leader = np.maximum.accumulate(np.where(later, 0, np.arange(len(later))))
     # A repeated row of the table is at the same place as its leader, which is not earlier.
     later &= (about["id"] != about["id"][leader]) | (about["at"] != about["at"][leader])
-    done = _spans(about, np.where(later, about["most"], -1), np.where(later, about["least"], -1))
+    done = joined(np.concatenate([*done, _spans(about, np.where(later, about["most"], -1), np.where(later, about["least"], -1))]))
     keys, after, before, about = keys[~later], after[~later], before[~later], about[~later]
     shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
+    window_shard = (mix(windows["key"]) % np.uint64(shards)).astype(np.int64)
     columns: list[list] = [[] for _ in names]
-    for number in np.unique(shard):
+    for number in np.unique(np.concatenate([shard, window_shard])):
         own = np.flatnonzero(shard == number)
         shared, rest = front_coded(after[own])
         for column, value in zip(columns, (int(number), block, shared.astype(np.uint8).tobytes(), rest.tobytes(),
-                                           before[own].tobytes(), about[own].tobytes(), b"" if columns[0] else done.tobytes())):
+                                           before[own].tobytes(), about[own].tobytes(), windows[window_shard == number].tobytes(),
+                                           done.tobytes())):
             column.append(value)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 5))], names=names)
+        done = done[:0]  # goes with the first shard only
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 6))], names=names)
 
 
 def _by_bytes(whole: np.ndarray, about: np.ndarray) -> np.ndarray:
@@ -174,15 +236,18 @@ def merged_spans(group: pa.Table) -> pa.Table:
     for row in rows:
         shared = np.frombuffer(row["shared"], np.uint8).astype(np.int64)
         parts.append((front_decoded(shared, np.frombuffer(row["rest"], np.uint8), WINDOW), shared.tolist()))
-    run, index, shared = map(np.array, merge_runs(parts))
+    run, index, shared = (np.array(part, np.int64) for part in merge_runs(parts))
     base = np.cumsum([0, *[len(p[1]) for p in parts]])
     order = base[run] + index
     about = np.concatenate([np.frombuffer(row["about"], _ABOUT) for row in rows])[order]
     before = np.concatenate([np.frombuffer(row["before"], np.uint8).reshape(-1, REACH - 1) for row in rows])[order]
     farthest, nearest = earlier_windows(about, shared, before)
+    windows = [np.frombuffer(row["windows"], _PLACED) for row in rows]
+    earliest, _ = earliest_places(np.concatenate(windows))
     return pa.table({
         "block": group.column("block"),
         "spans": pa.array([joined(np.concatenate([_spans(about[run == i], farthest[run == i], nearest[run == i]),
+                                                  _window_spans(windows[i][_later(windows[i], earliest)]),
                                                   np.frombuffer(row["done"], _SPAN)])).tobytes()
                            for i, row in enumerate(rows)], pa.binary())})
 
@@ -216,7 +281,7 @@ def remove_repeats(documents: DataFrame, key: Column, text: Column) -> DataFrame
     judged on the texts as given, so ``kept`` may end in the middle of a character.
     """
     spark = documents.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards, most = int(spark.conf.get("spark.sql.shuffle.partitions")), COMMON
     texts = blocks.in_blocks(documents, key, text, row=F.xxhash64(key.cast("bigint"), text),
                              order=F.coalesce(key.cast("bigint"), F.lit(2**63 - 1)))
 
@@ -229,16 +294,18 @@ def remove_repeats(documents: DataFrame, key: Column, text: Column) -> DataFrame
 
     def answer(group: pa.Table) -> pa.Table:
         asked_keys, keys, counts = blocks.merged(group)
-        repeated = keys[counts > 1]
-        own = [k[np.isin(k, repeated, assume_unique=True)].tobytes() for k in asked_keys]
-        return pa.table({"block": group.column("block"), "keys": pa.array(own, pa.binary())})
+        parts = {"keys": keys[(counts > 1) & (counts <= most)], "common": keys[counts > most]}
+        return pa.table({"block": group.column("block")} | {
+            name: pa.array([k[np.isin(k, part, assume_unique=True)].tobytes() for k in asked_keys], pa.binary())
+            for name, part in parts.items()})
 
     def sort(group: pa.Table, answered: pa.Table) -> pa.Table:
-        repeated = np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(k.as_py(), np.uint64) for k in answered.column("keys")]]))
-        return sorted_runs(group, repeated, shards)
+        repeated, common = (np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(k.as_py(), np.uint64) for k in answered.column(name)]]))
+                            for name in ("keys", "common"))
+        return sorted_runs(group, repeated, common, shards)
 
     by_block = texts.groupBy("block")
-    repeated = by_block.applyInArrow(ask, blocks.ASKED).groupBy("shard").applyInArrow(answer, "block bigint, keys binary")
+    repeated = by_block.applyInArrow(ask, blocks.ASKED).groupBy("shard").applyInArrow(answer, "block bigint, keys binary, common binary")
     suffixes = by_block.cogroup(repeated.groupBy("block")).applyInArrow(sort, _RUN)
     spans = suffixes.groupBy("shard").applyInArrow(merged_spans, "block bigint, spans binary")
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm import context_tree, inner_product, near_duplicates, repeats
@@ -59,6 +60,30 @@ def test_repeats_match_brute_force(documents):
     assert all(r.n_bytes - len(r.kept) == sum(r.ends) - sum(r.starts) for r in rows)
 
 
+def test_windows_of_common_anchors_give_the_same_repeats(documents, monkeypatch):
+    def cut():
+        rows = repeats.remove_repeats(documents, F.col("doc_id"), F.col("text")).collect()
+        return Counter((r.id, r.n_bytes, bytes(r.kept), tuple(r.starts), tuple(r.ends)) for r in rows)
+
+    whole = cut()
+    for most in (1, 3):
+        monkeypatch.setattr(repeats, "COMMON", most)
+        assert cut() == whole
+
+
+def test_a_common_passage_is_spread_over_the_shards():
+    rng = np.random.default_rng(6)
+    line = "the same line of about ninety bytes stands in each of these texts, with other words around it"
+    around = ["".join(map(chr, rng.integers(97, 123, 160))) for _ in range(400)]
+    texts = [a[:80] + line + a[80:] for a in around]
+    group = pa.table({"text": texts, "row": range(400), "order": range(400), "block": [0] * 400})
+    hashes = np.concatenate([repeats.anchors(np.array([0, len(t)]), np.frombuffer(t.encode(), np.uint8))[0] for t in texts])
+    keys, counts = np.unique(hashes, return_counts=True)
+    dealt = repeats.sorted_runs(group, keys[:0], keys[counts > 100], 8).to_pylist()
+    sizes = [sum(len(v) for v in row.values() if isinstance(v, bytes)) for row in dealt]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
 def test_scores_follow_word_counts_and_add_up_to_one(documents):
     learn = F.col("doc_id") % 3 != 0
     rows = {(r.id, r.n_tokens): r for r in context_tree.score_texts(documents, F.col("doc_id"), F.col("text"), learn).collect()}
