@@ -22,8 +22,10 @@ from ledgerline.llm.text import LOWER, byte_class, mix, prefix_hashes, runs, spa
 WINDOW = 13
 #: Words are ASCII letters and digits and every non-ASCII character.
 WORD_BYTES = byte_class(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
-#: Benchmark text that one pass over the documents searches for.
-PASS_BYTES = 32 << 20
+#: Benchmark text that one pass over the documents searches for; its tables take some fifty times as much.
+PASS_BYTES = 1 << 20
+#: Document text that a task holds while it loads the tables of one pass after another.
+HELD_BYTES = 32 << 20
 #: Words that one lane of the search covers.
 LANE = 128
 
@@ -56,7 +58,7 @@ class WindowTable:
         self.items = [sorted(items) for _, items in windows.values()]
         codes = np.array([codes for codes, _ in windows.values()], np.uint64).reshape(-1, length)
         self.bits = np.uint64(64 - max(12, (len(codes) * length * 8).bit_length()))
-        self.shift = np.full(1 << (64 - int(self.bits)), length - self.block + 1, np.int32)
+        self.shift = np.full(1 << (64 - int(self.bits)), length - self.block + 1, np.min_scalar_type(length))
         for end in range(self.block, length + 1):
             np.minimum.at(self.shift, self._slot(self._pair(codes, end)), length - end)
         suffix = self._pair(codes, length)
@@ -148,6 +150,28 @@ def search(texts: pa.Array, tables: list[WindowTable]) -> pa.Array:
          pa.array(items, pa.list_(pa.string()))], ["n_words", "hit_words", "items"])
 
 
+def together(one: pa.Array, other: pa.Array) -> pa.Array:
+    """What two searches of the same texts found."""
+    columns = [one.field("n_words")]
+    for name in ("hit_words", "items"):
+        pairs = zip(one.field(name).to_pylist(), other.field(name).to_pylist())
+        columns.append(pa.array([sorted({*a, *b}) if b else a for a, b in pairs], one.field(name).type))
+    return pa.StructArray.from_arrays(columns, ["n_words", "hit_words", "items"])
+
+
+def gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``HELD_BYTES``."""
+    held, size = [], 0
+    for texts in batches:
+        held.append(texts)
+        size += texts.nbytes
+        if size >= HELD_BYTES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[object, str | None]]]:
     """The test items in lists of about ``PASS_BYTES``, so tables in a task stay bounded."""
     held, size = [], 0
@@ -171,19 +195,23 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, item: str = "item_id",
     """
     context = benchmark.sparkSession.sparkContext
 
-    def finder(tables: Broadcast) -> Column:
-        @F.arrow_udf(RESULT)
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield search(texts, tables.value)
+    parts = [context.broadcast(window_tables(items, window)) for items in passes(benchmark, item, item_text)]
 
-        return find(text)
+    def loaded(part: Broadcast) -> list[WindowTable]:
+        # ``value`` would keep the tables of every pass in memory; an encrypted broadcast has no file to read again.
+        path = getattr(part, "_path", None)
+        return part.load_from_path(path) if path else part.value
 
-    columns = [finder(context.broadcast(window_tables(items, window)))
-               for items in passes(benchmark, item, item_text)]
-    if len(columns) == 1:
-        return columns[0]
-    together = {"n_words": columns[0]["n_words"]}
-    for name in ("hit_words", "items"):
-        together[name] = F.array_sort(F.array_distinct(F.flatten(F.array(*[c[name] for c in columns]))))
-    return F.struct(*[value.alias(name) for name, value in together.items()])
+    @F.arrow_udf(RESULT)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if len(parts) == 1:
+            for texts in batches:
+                yield search(texts, parts[0].value)
+            return
+        for texts in gathered(batches):
+            found = search(texts, loaded(parts[0]))
+            for part in parts[1:]:
+                found = together(found, search(texts, loaded(part)))
+            yield found
+
+    return find(text)

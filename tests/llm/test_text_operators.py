@@ -79,6 +79,12 @@ def test_benchmark_in_several_passes(spark, documents, monkeypatch):
     assert once[0].r.hit_words == [0, 1, 2, 5, 6] and once[1].r.n_words == 0
 
 
+def test_tables_of_one_pass_stay_small():
+    text = " ".join(f"w{i}" for i in range(20000))
+    table, = overlap.window_tables([(1, text)], 13)
+    assert (table.shift.nbytes + table.codes.nbytes) * overlap.PASS_BYTES / len(text) < 128 << 20
+
+
 def test_personal_data_spans(spark):
     # Numbers, accounts and addresses are invented; the card number only passes the checksum.
     cases = {
