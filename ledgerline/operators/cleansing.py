@@ -132,10 +132,14 @@ def parse_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def repaired_sales(sales: str, quantity: str, price: str) -> Column:
     """Line amount: quantity x |price| when the amount is missing, not positive or
-    differs from it (a missing product counts as different), else the amount."""
+    differs from it, else the amount.
+
+    Without a quantity or price there is nothing to compare with: a positive amount
+    stays, any other becomes NULL.
+    """
     s = F.col(sales).cast("long")
     expected = F.col(quantity).cast("long") * F.abs(F.col(price).cast("long"))
-    bad = s.isNull() | (s <= 0) | ~s.eqNullSafe(expected)
+    bad = s.isNull() | (s <= 0) | (s != expected)
     return F.when(bad, expected).otherwise(s)
 
 

@@ -49,7 +49,7 @@ silver_sales AS (
            CASE WHEN sls_due_dt > 0 AND length(sls_due_dt::VARCHAR) = 8
                 THEN try_strptime(sls_due_dt::VARCHAR, '%Y%m%d')::DATE END AS sls_due_dt,
            CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                     OR sls_sales::BIGINT IS DISTINCT FROM sls_quantity::BIGINT * abs(sls_price::BIGINT)
+                     OR sls_sales::BIGINT <> sls_quantity::BIGINT * abs(sls_price::BIGINT)
                 THEN sls_quantity::BIGINT * abs(sls_price::BIGINT)
                 ELSE sls_sales::BIGINT END AS sls_sales,
            sls_quantity::INTEGER AS sls_quantity,

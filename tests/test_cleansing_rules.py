@@ -24,11 +24,15 @@ def raw(spark, table, rows):
     (-20, 2, 10, 20, 10),     # negative amount
     (25, 2, 10, 20, 10),      # inconsistent amount
     (20, 2, -10, 20, 10),     # negative price
-    (25, 2, None, None, 12),  # price from amount; no price means no recomputed amount
+    (25, 2, None, 25, 12),    # nothing to compare with: a positive amount stays
+    (25, None, 10, 25, 10),
+    (25, None, None, 25, None),
+    (0, 2, None, None, 0),    # no other amount does
+    (None, None, 10, None, 10),
     (-7, 2, None, None, -3),  # division truncates toward zero
     (None, 2, -10, 20, None),  # the price rule reads the raw amount
     (50, 2, 0, 0, 25),        # the two rules disagree
-    (20, 0, None, None, None),  # zero quantity
+    (20, 0, None, 20, None),  # zero quantity
 ])
 def test_sales_repair(spark, s, q, p, want_s, want_p):
     df = raw(spark, "crm_sales_details", [("SO1", "P1", 1, 20130101, 20130108, 20130113, s, q, p)])
