@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (bpe, context_tree, inner_product, language, linear, near_duplicates as near_duplicate, overlap, packing,
-                            personal_data, repeats, toxicity)
+                            personal_data, repeats, source_terms, token_alignment, toxicity)
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -137,3 +137,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(docs, F.col("doc_id"), F.col("text"))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("starts").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Links between the tokens that two tokenizers make of every document."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(docs, F.col("doc_id"), F.col("text"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                         os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2(F.col("alignment").cast("binary"), 256))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def source_term_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the words that stand out in each."""
+    return source_terms.source_divergences(read(spark, folder, "documents", "lang", "source", "text"))
