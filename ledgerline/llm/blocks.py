@@ -23,7 +23,7 @@ ASKED = "kind int, shard int, block bigint, keys binary, counts binary"
 ANSWERED = "block bigint, kind int, keys binary, values binary"
 
 
-def in_blocks(documents: DataFrame, key: Column, text: Column, **more: Column) -> DataFrame:
+def in_blocks(documents: DataFrame, key: Column, text: Column, block_bytes: int = BLOCK_BYTES, **more: Column) -> DataFrame:
     """(id, text, block) and further columns, rows of a block lying in one partition.
 
     The number of blocks follows the amount of text, so a block stays small at any size.
@@ -32,7 +32,7 @@ def in_blocks(documents: DataFrame, key: Column, text: Column, **more: Column) -
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = max(parts, size // BLOCK_BYTES + 1)
+    count = max(parts, size // block_bytes + 1)
     return rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count))).repartition(parts, "block")
 
 
