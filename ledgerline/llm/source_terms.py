@@ -9,8 +9,9 @@ and the terms that stand out in one.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ TERM = re.compile(rb"[^\x00-\x60\x7B-\x7F]+")
 HELD = 300_000
 #: Terms times sources that one task compares at a time.
 CELLS = 2_000_000
+#: A document in the numbers of a stripe; occurrences in one task stay below.
+DOCUMENT = 1 << 32
+#: Stands for a document's group itself.
+NO_TERM = b""
 #: Probabilities are whole numbers of this part.
 ONE = 10**9
 
@@ -32,34 +37,39 @@ DIVERGENCES = "lang string, source string, part string, item string, value bigin
 
 
 class Stripes:
-    """Documents and occurrences by language, term and source."""
+    """Documents and occurrences by language, term and source, both in one number."""
 
     def __init__(self):
-        self.held: dict[tuple[str, bytes | None], dict[str, list[int]]] = {}
+        self.held: defaultdict[str, dict[bytes, dict[str, int]]] = defaultdict(dict)
         self.entries = 0
 
     def add(self, lang: str, source: str, text: bytes) -> None:
-        terms: dict[bytes | None, int] = Counter(TERM.findall(text.lower()))
-        terms[None] = 0  # so that a group without terms is known, too
-        held = self.held
+        held, before = self.held[lang], self.entries
+        terms = Counter(TERM.findall(text.lower()))
+        terms[NO_TERM] = 0  # so that a group without terms is known, too
         for term, occurrences in terms.items():
-            stripe = held.get((lang, term))
+            stripe = held.get(term)
             if stripe is None:
-                stripe = held[lang, term] = {}
-            entry = stripe.get(source)
-            if entry is None:
-                stripe[source] = [1, occurrences]
-                self.entries += 1
+                held[term] = {source: DOCUMENT + occurrences}
+                before += 1
+            elif source in stripe:
+                stripe[source] += DOCUMENT + occurrences
             else:
-                entry[0] += 1
-                entry[1] += occurrences
-
-    def passed_on(self) -> pa.RecordBatch:
-        rows = [(lang, term, source, *entry) for (lang, term), stripe in self.held.items() for source, entry in stripe.items()]
-        self.held, self.entries = {}, 0
-        kinds = (pa.string(), pa.binary(), pa.string(), pa.int64(), pa.int64())
-        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                               names=["lang", "term", "source", "documents", "occurrences"])
+                stripe[source] = DOCUMENT + occurrences
+                before += 1
+        self.entries = before
+
+    def passed_on(self) -> Iterator[pa.RecordBatch]:
+        for lang, stripes in self.held.items():
+            each = np.repeat(np.arange(len(stripes)), [len(stripe) for stripe in stripes.values()])
+            numbers = np.fromiter(chain.from_iterable(map(dict.values, stripes.values())), np.int64, len(each))
+            terms = pa.array([term or None for term in stripes], pa.binary()).take(pa.array(each))
+            yield pa.record_batch(
+                [pa.repeat(lang, len(each)), terms, pa.array(list(chain.from_iterable(stripes.values())), pa.string()),
+                 pa.array(numbers // DOCUMENT), pa.array(numbers % DOCUMENT)],
+                names=["lang", "term", "source", "documents", "occurrences"])
+        self.held.clear()
+        self.entries = 0
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +79,9 @@ def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             stripes.add(lang, source, text)
             if stripes.entries >= HELD:
-                yield stripes.passed_on()
+                yield from stripes.passed_on()
     if stripes.entries:
-        yield stripes.passed_on()
+        yield from stripes.passed_on()
 
 
 def probabilities(counts: np.ndarray, total: np.ndarray | int, terms: int, smoothing: int) -> np.ndarray:
