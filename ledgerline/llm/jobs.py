@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, context_tree, inner_product, language, linear, near_duplicates as near_duplicate, overlap, packing,
+from ledgerline.llm import (bpe, context_tree, group_join, inner_product, language, linear, near_duplicates as near_duplicate, overlap, packing,
                             personal_data, repeats, source_terms, token_alignment, toxicity)
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -153,3 +153,9 @@ def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None =
 def source_term_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How the sources of each language differ in their words, and the words that stand out in each."""
     return source_terms.source_divergences(read(spark, folder, "documents", "lang", "source", "text"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under 80 % common five-word shingles, no link left out."""
+    groups = group_join.similar_documents(read(spark, folder, "documents", "doc_id", "text"), size=5, percent=80)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
