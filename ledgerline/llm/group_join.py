@@ -4,9 +4,10 @@ Similar documents are put into groups, and each group keeps the union of its mem
 shingles. What a document shares with that union bounds what it can share with any member,
 so only groups that may hold a partner are opened and compared set by set.
 
-The matrix holds each document's first shingles, in an order that every document uses: the
-common ones come last. Two similar documents share at least one of these, so no link is lost,
-and a passage that many documents hold brings together only those that consist of little else.
+The matrix holds each document's first shingles, about three tenths, in an order that every
+document uses: the common ones come last. Two similar documents share at least a tenth among
+these, so no link is lost, and a passage that many documents hold brings together only those
+that consist of little else.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.blocks import Tally
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingles import shingle_sets
-from ledgerline.llm.text import mix
+from ledgerline.llm.text import counted, mix
 from ledgerline.session import checkpoint_root, scratch_path
 
 #: Shingles with a code below this are counted, two fifths of all; enough for the first fifth of a set.
@@ -42,19 +43,28 @@ def need(count: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-count * percent // 100)
 
 
+def met(count: int, percent: int) -> int:
+    """Shingles that two similar sets have in common among their first ones, at least.
+
+    At most ``count - need`` of a set's shingles come before the first common one. So a set that
+    brings ``1 + count // 10`` more meets that many of them, or as many as the smaller set brings.
+    """
+    return 1 + need(count, percent) // 10
+
+
 def similar(common: np.ndarray, one: np.ndarray | int, other: np.ndarray | int, percent: int) -> np.ndarray:
     return 100 * common >= percent * (one + other - common)
 
 
 def first_shingles(codes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """As many shingles of an ascending set, common ones last, as any similar set must meet."""
-    counted = int(np.searchsorted(codes, np.uint64(COUNTED)))
-    low = codes[:counted]
-    if len(common) and counted:
+    """The shingles of an ascending set that stand for it in the matrix, common ones last."""
+    border = int(np.searchsorted(codes, np.uint64(COUNTED)))
+    low = codes[:border]
+    if len(common) and border:
         short = (low >> _HALF).astype(np.uint32)
         found = common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
-        codes = np.concatenate([low[~found], codes[counted:], low[found]])
-    return codes[:len(codes) - need(len(codes), percent) + 1]
+        codes = np.concatenate([low[~found], codes[border:], low[found]])
+    return codes[:len(codes) - need(len(codes), percent) + 1 + len(codes) // 10]
 
 
 def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -104,8 +114,13 @@ def _set_key(codes: np.ndarray) -> bytes:
     return np.array([codes.sum(dtype=np.uint64), mix(codes * np.uint64(0xA0761D6478BD642F)).sum(dtype=np.uint64)]).tobytes()
 
 
+def _met(count: str, percent: int) -> Column:
+    """``met`` of a column."""
+    return F.expr(f"1 + (({count} * {percent} + 99) div 100) div 10")
+
+
 def sharing_marks(sets: DataFrame) -> DataFrame:
-    """``mark`` of every set one of whose first shingles another set has among its own."""
+    """(mark, shared): how many of its first shingles a set has in common with the first of others."""
     shards = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +137,11 @@ def sharing_marks(sets: DataFrame) -> DataFrame:
         rows = np.unique(np.concatenate([np.frombuffer(r.as_py(), np.uint64) for r in group.column("rows")]))
         same = rows[1:] >> _HALF == rows[:-1] >> _HALF
         marks = rows[np.append(same, False) | np.insert(same, 0, False)] & np.uint64(2**32 - 1)
-        return pa.table({"mark": np.unique(marks).astype(np.int64)})
+        marks, shared = counted(marks)
+        return pa.table({"mark": marks.astype(np.int64), "shared": shared})
 
     return sets.select("mark", "head").mapInArrow(deal, "shard int, rows binary").groupBy("shard").applyInArrow(
-        shared, "mark bigint").distinct()
+        shared, "mark bigint, shared bigint").groupBy("mark").agg(F.sum("shared").alias("shared"))
 
 
 def leaders(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -207,21 +223,23 @@ def links_between(sets: DataFrame, clusters: DataFrame, common: np.ndarray, perc
     shared = spark.sparkContext.broadcast(common)
     named = sets.join(clusters, "node", "left").select(
         "node", F.coalesce("component", "node").alias("cluster"), "n_shingles", "codes")
-    grouped = named.join(_in_parts(named, "cluster"), "cluster").select("node", "cluster", _part("node").alias("part"), "codes").checkpoint()
+    grouped = named.join(_in_parts(named, "cluster"), "cluster").select(
+        "node", "cluster", _part("node").alias("part"), _met("n_shingles", percent).alias("least"), "codes").checkpoint()
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [first_shingles(codes, shared.value, percent) for codes in _sets(batch.column(3))]
+            rows = [first_shingles(codes, shared.value, percent) for codes in _sets(batch.column(4))]
             each = pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
-            yield pa.record_batch([*(c.take(each) for c in batch.columns[:3]), pa.array(np.concatenate(rows).view(np.int64))],
-                                  names=["node", "cluster", "part", "shingle"])
+            yield pa.record_batch([*(c.take(each) for c in batch.columns[:4]), pa.array(np.concatenate(rows).view(np.int64))],
+                                  names=["node", "cluster", "part", "least", "shingle"])
 
-    matrix = grouped.mapInArrow(heads, "node bigint, cluster bigint, part int, shingle bigint")
+    matrix = grouped.mapInArrow(heads, "node bigint, cluster bigint, part int, least bigint, shingle bigint")
     # A shingle that only one cluster has opens nothing.
     apart = matrix.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b").select("shingle")
     matrix = matrix.join(apart, "shingle").checkpoint()
     unions = matrix.select("shingle", F.col("cluster").alias("of"), F.col("part").alias("of_part")).distinct()
-    opened = matrix.join(unions, "shingle").where("cluster < of").select("node", "of", "of_part").distinct().checkpoint()
+    opened = matrix.join(unions, "shingle").where("cluster < of").groupBy("node", "of", "of_part").agg(
+        F.count("*").alias("common"), F.first("least").alias("least")).where("common >= least").select("node", "of", "of_part").checkpoint()
 
     # Many queries of one group are dealt over several tasks, each with a copy of the group.
     slices = opened.groupBy("of", "of_part").agg(F.ceil(F.count("*") / 1000).cast("int").alias("parts"))
@@ -278,7 +296,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     found = spark.read.parquet(path)
 
     linkable = found.where("n_shingles > 0 AND id IS NOT NULL")
-    near = linkable.join(sharing_marks(linkable), "mark").groupBy("set_key").agg(F.min(F.struct("id", "row")).alias("first")).select(
+    near = linkable.join(sharing_marks(linkable), "mark").where(F.col("shared") >= _met("n_shingles", percent)).groupBy("set_key").agg(F.min(F.struct("id", "row")).alias("first")).select(
         "set_key", F.col("first.id").alias("node"), F.col("first.row").alias("row")).checkpoint()
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

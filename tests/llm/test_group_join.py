@@ -78,7 +78,7 @@ def test_common_shingles_come_last_and_similar_sets_meet(monkeypatch):
         shared = len(np.intersect1d(base, other))
         if 100 * shared >= 80 * (len(base) + len(other) - shared):
             heads = [group_join.first_shingles(s, common, 80) for s in (base, other)]
-            assert len(np.intersect1d(*heads))
+            assert len(np.intersect1d(*heads)) >= max(group_join.met(len(s), 80) for s in (base, other))
 
 
 def test_job_names_columns(spark, documents, tmp_path):
