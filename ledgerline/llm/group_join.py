@@ -32,9 +32,15 @@ COUNTED = 2**64 * 2 // 5
 COMMON = 10_000
 #: Shingles, repeats included, that a group holds; a longer document is a group of its own.
 GROUP = 200_000
+#: Documents that look into one copy of a group.
+QUERIES = 1000
 #: Counts that a task holds before it passes them on.
 HELD = 1 << 22
 
+#: Remainders of row keys that tell which texts to read again; beyond some tens of millions of
+#: these texts the bits no longer save work, but never lose a text.
+BITS = 1 << 26
+
 _HALF = np.uint64(32)
 
 
@@ -56,17 +62,28 @@ def similar(common: np.ndarray, one: np.ndarray | int, other: np.ndarray | int,
     return 100 * common >= percent * (one + other - common)
 
 
+def common_among(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the counted shingles of an ascending set are common."""
+    short = (codes[:np.searchsorted(codes, np.uint64(COUNTED))] >> _HALF).astype(np.uint32)
+    if not len(common):
+        return np.zeros(len(short), bool)
+    return common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
+
+
 def first_shingles(codes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The shingles of an ascending set that stand for it in the matrix, common ones last."""
-    border = int(np.searchsorted(codes, np.uint64(COUNTED)))
-    low = codes[:border]
-    if len(common) and border:
-        short = (low >> _HALF).astype(np.uint32)
-        found = common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
-        codes = np.concatenate([low[~found], codes[border:], low[found]])
+    last = common_among(codes, common)
+    low = codes[:len(last)]
+    codes = np.concatenate([low[~last], codes[len(last):], low[last]])
     return codes[:len(codes) - need(len(codes), percent) + 1 + len(codes) // 10]
 
 
+def label(codes: np.ndarray, common: np.ndarray) -> int:
+    """What similar sets mostly agree on: the lowest common shingle, or else the lowest."""
+    found = np.flatnonzero(common_among(codes, common))
+    return int(codes[found[0] if len(found) else 0].view(np.int64)) if len(codes) else 0
+
+
 def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """Shares of ascending 32-bit values, by range."""
     edges = np.searchsorted(keys, np.arange(shards + 1, dtype=np.float64) * (2**32 / shards))
@@ -137,11 +154,29 @@ def sharing_marks(sets: DataFrame) -> DataFrame:
         rows = np.unique(np.concatenate([np.frombuffer(r.as_py(), np.uint64) for r in group.column("rows")]))
         same = rows[1:] >> _HALF == rows[:-1] >> _HALF
         marks = rows[np.append(same, False) | np.insert(same, 0, False)] & np.uint64(2**32 - 1)
-        marks, shared = counted(marks)
-        return pa.table({"mark": marks.astype(np.int64), "shared": shared})
+        marks, number = counted(marks)
+        parts = list(_dealt(marks, shards))
+        return pa.table({"shard": pa.array([i for i, _ in parts], pa.int32()), "marks": pa.array([marks[s].tobytes() for _, s in parts], pa.binary()),
+                         "numbers": pa.array([number[s].astype(np.uint32).tobytes() for _, s in parts], pa.binary())})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        marks, number = counted(*(np.concatenate([np.frombuffer(r.as_py(), kind) for r in group.column(name)])
+                                  for name, kind in (("marks", np.uint64), ("numbers", np.uint32))))
+        return pa.table({"mark": marks.astype(np.int64), "shared": number})
 
     return sets.select("mark", "head").mapInArrow(deal, "shard int, rows binary").groupBy("shard").applyInArrow(
-        shared, "mark bigint, shared bigint").groupBy("mark").agg(F.sum("shared").alias("shared"))
+        shared, "shard int, marks binary, numbers binary").groupBy("shard").applyInArrow(add_up, "mark bigint, shared bigint")
+
+
+def bitmap(rows: DataFrame, column: str) -> np.ndarray:
+    """One bit for each of ``BITS`` remainders that occur; of a fixed size, however many rows."""
+    place = F.pmod(column, F.lit(BITS)) + 1
+    found = rows.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(BITS, bool)
+    for bucket, bits in found.collect():
+        start = (bucket - 1) * 8 * len(bits)
+        out[start:start + 8 * len(bits)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    return np.packbits(out, bitorder="little")
 
 
 def leaders(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -167,13 +202,13 @@ def leaders(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarr
     return nodes[root]
 
 
-def partners(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each query a member similar to it, or -1."""
+def partners(members: list[np.ndarray], clusters: np.ndarray, queries: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
+    """(query, member) for one similar member of each cluster, as positions."""
     sizes = np.array([len(codes) for codes in members])
     flat, owner = np.concatenate(members), np.repeat(np.arange(len(members)), sizes)
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], owner[order]
-    out = np.full(len(queries), -1)
+    out: tuple[list[int], list[int]] = ([], [])
     for i, codes in enumerate(queries):
         low, high = np.searchsorted(flat, codes), np.searchsorted(flat, codes, "right")
         times = (high - low)[high > low]
@@ -182,8 +217,9 @@ def partners(members: list[np.ndarray], queries: list[np.ndarray], percent: int)
         at = np.arange(times.sum()) + np.repeat(low[high > low] - np.cumsum(times) + times, times)
         common = np.bincount(owner[at], minlength=len(members))
         found = np.flatnonzero(similar(common, len(codes), sizes, percent))
-        if len(found):
-            out[i] = found[0]
+        found = found[np.unique(clusters[found], return_index=True)[1]]
+        out[0].extend([i] * len(found))
+        out[1].extend(found.tolist())
     return out
 
 
@@ -191,24 +227,24 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(codes.as_py(), np.uint64) for codes in column]
 
 
-def _in_parts(sets: DataFrame, by: str) -> DataFrame:
-    """``by``, ``parts`` and ``least``: into how many groups the sets of each value go, and the smallest node."""
-    return sets.groupBy(by).agg(F.ceil(F.sum("n_shingles") / GROUP).cast("int").alias("parts"), F.min("node").alias("least"),
-                                F.count("*").alias("sets"))
+def _part(node: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.col(parts)).cast("int")
 
 
-def _part(node: str | Column) -> Column:
-    return F.pmod(F.xxhash64(node), F.col("parts")).cast("int")
+def placed(sets: DataFrame) -> DataFrame:
+    """The sets with their group: those with the same label, in parts of bounded size."""
+    labels = sets.groupBy("label").agg(F.ceil(F.sum("n_shingles") / GROUP).cast("int").alias("parts"), F.min("node").alias("first"),
+                                       F.count("*").alias("sets"))
+    return sets.join(labels, "label").withColumn("part", _part("node", "parts"))
 
 
-def seed_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component): sets linked within groups that share their lowest shingle.
+def linked_inside(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) over the links within groups.
 
-    The smallest set of a large group takes part in each of its parts and so connects them.
+    The smallest set of a label takes part in each of its groups and so connects them.
     """
-    groups = _in_parts(sets, "label").where("sets > 1")
-    everywhere = F.when(F.col("node") == F.col("least"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_part("node")))
-    dealt = sets.join(groups, "label").select("label", F.explode(everywhere).alias("part"), "node", "codes")
+    everywhere = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    dealt = sets.where("sets > 1").select("label", F.explode(everywhere).alias("part"), "node", "codes")
 
     def link(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
@@ -217,46 +253,50 @@ def seed_clusters(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(dealt.groupBy("label", "part").applyInArrow(link, "u bigint, v bigint"))
 
 
-def links_between(sets: DataFrame, clusters: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(u, v) so that any two similar sets of different clusters belong to linked clusters."""
-    spark = sets.sparkSession
-    shared = spark.sparkContext.broadcast(common)
-    named = sets.join(clusters, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("cluster"), "n_shingles", "codes")
-    grouped = named.join(_in_parts(named, "cluster"), "cluster").select(
-        "node", "cluster", _part("node").alias("part"), _met("n_shingles", percent).alias("least"), "codes").checkpoint()
+def linked_across(sets: DataFrame, clusters: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+    """(u, v) so that similar sets of different groups belong to linked clusters.
+
+    A cluster too large for one group has groups of its own, which its members needn't open.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+    named = sets.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    large = named.groupBy("cluster").agg(F.sum("n_shingles").alias("held")).where(F.col("held") > GROUP).select(
+        "cluster", F.col("cluster").alias("only"))
+    grouped = named.join(large, "cluster", "left").select(
+        "node", "cluster", "only", F.xxhash64("label", "part", "only").alias("grp"), _met("n_shingles", percent).alias("least"),
+        "codes").checkpoint()
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [first_shingles(codes, shared.value, percent) for codes in _sets(batch.column(4))]
+            rows = [first_shingles(codes, shared.value, percent) for codes in _sets(batch.column(5))]
             each = pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
-            yield pa.record_batch([*(c.take(each) for c in batch.columns[:4]), pa.array(np.concatenate(rows).view(np.int64))],
-                                  names=["node", "cluster", "part", "least", "shingle"])
+            yield pa.record_batch([*(c.take(each) for c in batch.columns[:5]), pa.array(np.concatenate(rows).view(np.int64))],
+                                  names=["node", "cluster", "only", "grp", "least", "shingle"])
 
-    matrix = grouped.mapInArrow(heads, "node bigint, cluster bigint, part int, least bigint, shingle bigint")
-    # A shingle that only one cluster has opens nothing.
-    apart = matrix.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b").select("shingle")
+    matrix = grouped.mapInArrow(heads, "node bigint, cluster bigint, only bigint, grp bigint, least bigint, shingle bigint")
+    # A shingle within one group or one cluster opens nothing.
+    apart = matrix.groupBy("shingle").agg(*[f("grp") for f in (F.min, F.max)], *[f("cluster") for f in (F.min, F.max)]).toDF(
+        "shingle", "a", "b", "c", "d").where("a < b AND c < d").select("shingle")
     matrix = matrix.join(apart, "shingle").checkpoint()
-    unions = matrix.select("shingle", F.col("cluster").alias("of"), F.col("part").alias("of_part")).distinct()
-    opened = matrix.join(unions, "shingle").where("cluster < of").groupBy("node", "of", "of_part").agg(
-        F.count("*").alias("common"), F.first("least").alias("least")).where("common >= least").select("node", "of", "of_part").checkpoint()
+    unions = matrix.select("shingle", F.col("grp").alias("of"), F.col("only").alias("of_only")).distinct()
+    opened = matrix.join(unions, "shingle").where("grp < of AND NOT cluster <=> of_only").groupBy("node", "of").agg(
+        F.count("*").alias("common"), F.first("least").alias("least")).where("common >= least").select("node", "of").checkpoint()
 
     # Many queries of one group are dealt over several tasks, each with a copy of the group.
-    slices = opened.groupBy("of", "of_part").agg(F.ceil(F.count("*") / 1000).cast("int").alias("parts"))
-    queries = opened.join(slices, ["of", "of_part"]).withColumn("slice", _part("node")).join(
-        grouped.select("node", "codes"), "node").select("of", "of_part", "slice", "node", "codes")
-    members = grouped.join(slices.toDF("cluster", "part", "copies"), ["cluster", "part"]).select(
-        "cluster", "part", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("node").alias("member"),
-        F.col("codes").alias("member_codes"))
+    slices = opened.groupBy("of").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("copies"))
+    queries = opened.join(slices, "of").withColumn("slice", _part("node", "copies")).join(
+        grouped.select("node", "codes"), "node").select("of", "slice", "node", "codes")
+    members = grouped.join(slices.toDF("grp", "copies"), "grp").select(
+        "grp", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("node").alias("member"),
+        F.col("cluster").alias("member_cluster"), F.col("codes").alias("member_codes"))
 
     def open_group(asking: pa.Table, group: pa.Table) -> pa.Table:
-        if not len(asking) or not len(group):
-            return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
-        found = partners(_sets(group.column("member_codes")), _sets(asking.column("codes")), percent)
-        return pa.table({"u": asking.column("node").to_numpy()[found >= 0], "v": group.column("member").to_numpy()[found[found >= 0]]})
+        found = ([], []) if not len(asking) or not len(group) else partners(
+            _sets(group.column("member_codes")), group.column("member_cluster").to_numpy(), _sets(asking.column("codes")), percent)
+        return pa.table({"u": asking.column("node").take(pa.array(found[0], pa.int64())),
+                         "v": group.column("member").take(pa.array(found[1], pa.int64()))})
 
-    return queries.groupBy("of", "of_part", "slice").cogroup(members.groupBy("cluster", "part", "copy")).applyInArrow(
-        open_group, "u bigint, v bigint")
+    return queries.groupBy("of", "slice").cogroup(members.groupBy("grp", "copy")).applyInArrow(open_group, "u bigint, v bigint")
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -299,17 +339,24 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     near = linkable.join(sharing_marks(linkable), "mark").where(F.col("shared") >= _met("n_shingles", percent)).groupBy("set_key").agg(F.min(F.struct("id", "row")).alias("first")).select(
         "set_key", F.col("first.id").alias("node"), F.col("first.row").alias("row")).checkpoint()
 
+    wanted = spark.sparkContext.broadcast(bitmap(near, "row"))
+
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(0).to_numpy() % BITS
+            batch = batch.filter(pa.array(wanted.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
             sets = list(shingle_sets(batch.column(1), size))
             yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([int(s[0].view(np.int64)) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  names=["node", "n_shingles", "label", "codes"])
-
-    sets = rows.withColumn("row", row).join(near.select("node", "row"), "row").select("node", "text").mapInArrow(
-        shingled, "node bigint, n_shingles bigint, label bigint, codes binary").checkpoint()
-    clusters = seed_clusters(sets, percent).checkpoint()
-    links = links_between(sets, clusters, common, percent)
+                                   pa.array([label(s, shared.value) for s in sets], pa.int64()),
+                                   pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  names=["row", "n_shingles", "label", "codes"])
+
+    sets = rows.select(row.alias("row"), "text").mapInArrow(
+        shingled, "row bigint, n_shingles bigint, label bigint, codes binary").join(near.select("node", "row"), "row").dropDuplicates(
+        ["node"]).select("node", "n_shingles", "label", "codes").checkpoint()
+    groups = placed(sets)
+    clusters = linked_inside(groups, percent).checkpoint()
+    links = linked_across(groups, clusters, common, percent)
     components = connected_components(clusters.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
     named = near.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     # Equal sets that share nothing with others were never looked at.

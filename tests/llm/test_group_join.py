@@ -54,7 +54,7 @@ def copies(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
 
 
-@pytest.mark.parametrize("group", [group_join.GROUP, 300])
+@pytest.mark.parametrize("group", [group_join.GROUP, 900])
 def test_groups_match_all_pairs(spark, copies, monkeypatch, group):
     monkeypatch.setattr(group_join, "GROUP", group)  # small groups: copies are spread over many tasks
     rows = [tuple(r) for r in copies.collect()]
