@@ -1,8 +1,10 @@
 """Loading and publishing the warehouse layers as named tables.
 
 Every table is written to a fresh, versioned folder first; only when all
-tables of a step have been written are the catalog entries switched to the new
-folders (a metadata change per table).  A failed or interrupted step therefore
+tables of a step have been written do they become current.  For bronze and
+silver the catalog entries are switched to the new folders, a metadata change
+per table.  The five gold tables are views of the version that one manifest
+names, so they change together in a single step.  A failed or interrupted step
 leaves the previous tables complete and visible, and a rerun with the same
 input writes the same rows again under a new version.  Each attempted table
 gets an audit row, appended to an audit table before any error is raised.
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
+from ledgerline.plans.manifest import Entry, Manifest
 from ledgerline.plans.warehouse import spread_lines
 from ledgerline.operators.silver import (
     SILVER_SOURCES,
@@ -68,7 +71,10 @@ class WarehouseLayout:
         return f"{self.namespace(layer)}.{name}"
 
     def version_path(self, layer: str, name: str, run_id: str) -> str:
-        return os.path.join(self.root, layer, name, f"v-{run_id}")
+        return os.path.join(self.root, layer, name, f"version={run_id}")
+
+    def gold_manifest(self) -> str:
+        return os.path.join(self.root, "gold_manifest")
 
     def audit_table(self) -> str:
         return self.table("audit", "load_audit")
@@ -139,6 +145,34 @@ def _append_audit(spark: SparkSession, layout: WarehouseLayout, rows: list[tuple
             "path", os.path.join(layout.root, "audit", "load_audit")).saveAsTable(audit)
 
 
+def _publish_version(spark: SparkSession, layout: WarehouseLayout, run_id: str) -> None:
+    """Make the gold tables of a run the current ones, all five at once.
+
+    Each table is a view of its folder that reads only the version named last in the
+    manifest.  The first publication creates the views, which are empty until the manifest
+    names a version.
+    """
+    manifest = Manifest(spark, layout.gold_manifest())
+    manifest.create()
+    for name in GOLD_TABLES:
+        if not spark.catalog.tableExists(layout.table("gold", name)):
+            columns = spark.read.parquet(layout.version_path("gold", name, run_id)).columns
+            folder = os.path.dirname(layout.version_path("gold", name, run_id))
+            spark.sql(f"CREATE VIEW {layout.table('gold', name)} AS SELECT {', '.join(columns)} FROM parquet.`{folder}` "
+                      f"WHERE version = (SELECT max_by(path, sequence) FROM parquet.`{manifest.folder}`)")
+    manifest.replace([Entry("gold", "", run_id)])
+
+
+def read_gold(spark: SparkSession, layout: WarehouseLayout) -> dict[str, DataFrame]:
+    """The five gold tables of the current version, for queries over several of them.
+
+    The version is looked up once, so all five stay those of one publication while new
+    ones are published.
+    """
+    version = Manifest(spark, layout.gold_manifest()).entries()[0].path
+    return {name: spark.read.parquet(layout.version_path("gold", name, version)) for name in GOLD_TABLES}
+
+
 def write_layer(spark: SparkSession, layout: WarehouseLayout, layer: str,
                 builders: Sequence[tuple[str, Callable[[], DataFrame]]],
                 run_id: str) -> DataFrame:
@@ -167,7 +201,10 @@ def write_layer(spark: SparkSession, layout: WarehouseLayout, layer: str,
     _append_audit(spark, layout, audit)
     if failure is not None:
         raise LoadError(f"{layer} load failed at {audit[-1][2]}") from failure
-    _switch_together(spark, [(layout.table(layer, name), path) for name, path, _ in written])
+    if layer == "gold":
+        _publish_version(spark, layout, run_id)
+    else:
+        _switch_together(spark, [(layout.table(layer, name), path) for name, path, _ in written])
     return spark.createDataFrame([(n, r) for n, _, r in written],
                                  "table_name string, row_count bigint")
 
@@ -220,7 +257,7 @@ def publish_gold(spark: SparkSession, layout: WarehouseLayout,
 
     The dimensions are written first and the fact and reports are computed
     from the written dimensions, so all five share the same surrogate keys.
-    All five are switched only after all five are written.
+    All five become current in one step, after all five are written.
     """
     run_id = run_id or new_run_id()
     silver = {t: spark.table(layout.table("silver", t)).drop("dwh_create_date")
@@ -275,7 +312,8 @@ def table_inventory(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """Every table and view of the three layers with its row count.
 
     The catalog listing is metadata; the counts run as one union of
-    aggregates, so a single job counts every table.
+    aggregates, so a single job counts every table.  The published gold tables
+    are listed as tables, although the catalog reads them through views.
     """
     parts = []
     for layer in LAYERS:
@@ -286,7 +324,8 @@ def table_inventory(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
             if t.isTemporary:
                 # Session views are listed with every namespace but belong to none.
                 continue
-            kind = "view" if (t.tableType or "").upper() == "VIEW" else "table"
+            published = layer == "gold" and t.name.lower() in GOLD_TABLES
+            kind = "view" if (t.tableType or "").upper() == "VIEW" and not published else "table"
             parts.append(spark.table(f"{namespace}.{t.name}").agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(t.name.lower()).alias("table_name"),
                                  F.lit(kind).alias("table_type"), "row_count"))

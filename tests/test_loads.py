@@ -97,21 +97,63 @@ def test_refresh_is_repeatable(spark, tmp_path, layout):
     assert {r.status: r["count"] for r in audit} == {"ok": 34}
 
 
-def test_gold_tables_are_published_together_or_not_at_all(spark, tmp_path, layout, monkeypatch):
-    feeds = write_feeds(str(tmp_path / "feeds"))
-    loads.warehouse_refresh(spark, feeds, layout, dt.datetime(2014, 3, 1))
-    before = {t: spark.table(layout.table("gold", t)).inputFiles() for t in loads.GOLD_TABLES}
-    switch = loads._switch
-
-    def failing(session, table, path):
-        if table.endswith("fact_sales"):
-            raise OSError("made-up failure of the catalog")
-        switch(session, table, path)
-
-    monkeypatch.setattr(loads, "_switch", failing)
+def gold_rows(spark, layout):
+    return tuple(tuple(sorted(map(str, spark.table(layout.table("gold", t)).collect()))) for t in loads.GOLD_TABLES)
+
+
+def test_readers_see_all_old_or_all_new_gold_tables(spark, tmp_path, layout, monkeypatch):
+    loads.warehouse_refresh(spark, write_feeds(str(tmp_path / "feeds")), layout, dt.datetime(2014, 3, 1))
+    old, seen, looking = gold_rows(spark, layout), [], []
+    pinned = loads.read_gold(spark, layout)
+
+    def between(kind, name):
+        step = getattr(kind, name)
+
+        def watched(*args, **kwargs):
+            if looking:
+                return step(*args, **kwargs)
+            looking.append(True)
+            seen.append(gold_rows(spark, layout))
+            looking.clear()
+            out = step(*args, **kwargs)
+            looking.append(True)
+            seen.append(gold_rows(spark, layout))
+            looking.clear()
+            return out
+
+        monkeypatch.setattr(kind, name, watched)
+
+    # Other customers, products and sales: each of the five tables changes.
+    changed = write_feeds(str(tmp_path / "changed"), {
+        "crm_cust_info": FEEDS["crm_cust_info"][:1] + ["1,CU01,Zoe,Lee,S,F,2021-01-01"],
+        "crm_prd_info": FEEDS["crm_prd_info"][:1] + ["10,BI-MT-P1,Trike,100,M,2011-01-01 00:00:00,"]})
+    loads.load_bronze(spark, changed, layout)
+    loads.load_silver(spark, layout, dt.datetime(2014, 3, 1))
+    between(type(spark), "sql")
+    between(type(spark.range(0).write), "parquet")
+    loads.publish_gold(spark, layout)
+    monkeypatch.undo()
+    new = gold_rows(spark, layout)
+    assert all(a != b for a, b in zip(old, new))
+    assert set(seen) == {old, new} and seen == sorted(seen, key=lambda s: s == new)
+    assert tuple(tuple(sorted(map(str, pinned[t].collect()))) for t in loads.GOLD_TABLES) == old
+
+
+def test_a_failed_publication_keeps_the_gold_tables(spark, tmp_path, layout, monkeypatch):
+    loads.warehouse_refresh(spark, write_feeds(str(tmp_path / "feeds")), layout, dt.datetime(2014, 3, 1))
+    before = gold_rows(spark, layout)
+
+    def failing(*args):
+        raise OSError("made-up failure of the file system")
+
+    monkeypatch.setattr(loads.Manifest, "replace", failing)
+    with pytest.raises(OSError):
+        loads.publish_gold(spark, layout)
+    monkeypatch.undo()
+    monkeypatch.setattr(loads.reports, "product_report", failing)
     with pytest.raises(loads.LoadError):
         loads.publish_gold(spark, layout)
-    assert {t: spark.table(layout.table("gold", t)).inputFiles() for t in loads.GOLD_TABLES} == before
+    assert gold_rows(spark, layout) == before
 
 
 def test_an_unreadable_bronze_table_is_audited(spark, tmp_path, layout):
