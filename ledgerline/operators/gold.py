@@ -39,10 +39,10 @@ def customer_rows(customers: DataFrame, demographics: DataFrame,
     return c.join(d, "_ck", "left").join(loc, "_ck", "left").drop("_ck")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame,
-                  locations: DataFrame) -> DataFrame:
-    """Customer dimension with a dense surrogate key ordered by customer id."""
-    rows = customer_rows(customers, demographics, locations).select(
+def customer_attributes(customers: DataFrame, demographics: DataFrame,
+                        locations: DataFrame) -> DataFrame:
+    """The rows of the customer dimension without their surrogate key."""
+    return customer_rows(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -53,6 +53,12 @@ def dim_customers(customers: DataFrame, demographics: DataFrame,
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame,
+                  locations: DataFrame) -> DataFrame:
+    """Customer dimension with a dense surrogate key ordered by customer id."""
+    rows = customer_attributes(customers, demographics, locations)
     order = ["customer_id", "customer_number", "first_name", "last_name", "marital_status",
              "create_date", "gender", "birthdate", "country"]
     return assign_surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMERS_COLUMNS)
@@ -79,9 +85,9 @@ def current_product_rows(products: DataFrame, categories: DataFrame) -> DataFram
     return current.join(cats, "cat_id", "left")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension with a dense surrogate key ordered by start date and number."""
-    rows = current_product_rows(products, categories).select(
+def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of the product dimension without their surrogate key."""
+    return current_product_rows(products, categories).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -93,6 +99,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension with a dense surrogate key ordered by start date and number."""
+    rows = product_attributes(products, categories)
     order = ["start_date", "product_number", "product_id", "product_name", "category_id",
              "category", "subcategory", "maintenance", "cost", "product_line"]
     return assign_surrogate_key(rows, order, "product_key").select(*DIM_PRODUCTS_COLUMNS)
