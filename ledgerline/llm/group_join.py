@@ -232,19 +232,20 @@ def _part(node: str, parts: str) -> Column:
 
 
 def placed(sets: DataFrame) -> DataFrame:
-    """The sets with their group: those with the same label, in parts of bounded size."""
+    """The sets, without their codes, and their group: those with the same label, in parts of bounded size."""
+    sets = sets.select("node", "n_shingles", "label")
     labels = sets.groupBy("label").agg(F.ceil(F.sum("n_shingles") / GROUP).cast("int").alias("parts"), F.min("node").alias("first"),
                                        F.count("*").alias("sets"))
     return sets.join(labels, "label").withColumn("part", _part("node", "parts"))
 
 
-def linked_inside(sets: DataFrame, percent: int) -> DataFrame:
+def linked_inside(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(node, component) over the links within groups.
 
     The smallest set of a label takes part in each of its groups and so connects them.
     """
     everywhere = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    dealt = sets.where("sets > 1").select("label", F.explode(everywhere).alias("part"), "node", "codes")
+    dealt = groups.where("sets > 1").select("label", F.explode(everywhere).alias("part"), "node").join(sets.select("node", "codes"), "node")
 
     def link(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
@@ -253,18 +254,18 @@ def linked_inside(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(dealt.groupBy("label", "part").applyInArrow(link, "u bigint, v bigint"))
 
 
-def linked_across(sets: DataFrame, clusters: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+def linked_across(sets: DataFrame, groups: DataFrame, clusters: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """(u, v) so that similar sets of different groups belong to linked clusters.
 
     A cluster too large for one group has groups of its own, which its members needn't open.
     """
     shared = sets.sparkSession.sparkContext.broadcast(common)
-    named = sets.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    named = groups.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     large = named.groupBy("cluster").agg(F.sum("n_shingles").alias("held")).where(F.col("held") > GROUP).select(
         "cluster", F.col("cluster").alias("only"))
     grouped = named.join(large, "cluster", "left").select(
-        "node", "cluster", "only", F.xxhash64("label", "part", "only").alias("grp"), _met("n_shingles", percent).alias("least"),
-        "codes").checkpoint()
+        "node", "cluster", "only", F.xxhash64("label", "part", "only").alias("grp"), _met("n_shingles", percent).alias("least")).join(
+        sets.select("node", "codes"), "node").checkpoint()
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -353,10 +354,10 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     sets = rows.select(row.alias("row"), "text").mapInArrow(
         shingled, "row bigint, n_shingles bigint, label bigint, codes binary").join(near.select("node", "row"), "row").dropDuplicates(
-        ["node"]).select("node", "n_shingles", "label", "codes").checkpoint()
-    groups = placed(sets)
-    clusters = linked_inside(groups, percent).checkpoint()
-    links = linked_across(groups, clusters, common, percent)
+        ["row"]).select("node", "n_shingles", "label", "codes").checkpoint()
+    groups = placed(sets).checkpoint()
+    clusters = linked_inside(sets, groups, percent).checkpoint()
+    links = linked_across(sets, groups, clusters, common, percent)
     components = connected_components(clusters.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
     named = near.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     # Equal sets that share nothing with others were never looked at.
