@@ -87,3 +87,34 @@ def next_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     joined = rows.join(following, match, "left")
     value_after = F.when(F.col("_last_here"), F.col("_next_part")).otherwise(F.col(name))
     return joined.select(*df.columns, value_after.alias(name))
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of an earlier row with the same ``keys``
+    in ``order`` (ascending, NULL first), however far back; NULL if there is none.
+
+    Rows are range-partitioned on keys and order, as in :func:`next_within`, so a large
+    key is spread over several tasks. Each partition passes on the last value of a key
+    to those that follow: one small row per key and partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    source = df.persist()
+    ranged = (source.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    source.unpersist()
+    lasts = ranged.groupBy("_part", *keys).agg(F.max(F.when(F.col(value).isNotNull(), F.struct(
+        *[F.col(c) for c in order], F.col(value).alias("_value")))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(F.col("_part").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                           F.last("_last._value", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    match = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    return ranged.withColumn(name, F.last(value, ignorenulls=True).over(inside)).join(carried, match, "left").select(
+        *df.columns, F.coalesce(F.col(name), F.col("_carried")).alias(name))

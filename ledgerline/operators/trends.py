@@ -300,3 +300,35 @@ def customer_segments(fact: DataFrame, cust: DataFrame, spend: int = 5000,
             .orderBy(F.col("customer_spending_behaviour").desc(),
                      F.col("purchase_till_date").desc_nulls_last(),
                      F.col("customer_key").asc_nulls_first()))
+
+
+def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, units and distinct buying customers by year, country and category, with all subtotals.
+
+    ``all_years``, ``all_countries`` and ``all_categories`` tell subtotals from groups whose
+    value is NULL. Lines are summed per year, customer and product before they meet the
+    dimensions, and per customer before the subtotals are made, so every distinct count is
+    exact and no hot product or customer is gathered line by line.
+    """
+    totals = [F.sum("total_sales").cast("long").alias("total_sales"), F.sum("total_quantity").cast("long").alias("total_quantity")]
+    lines = dated(fact).groupBy(F.year("order_date").alias("order_year"), "customer_key", "product_key").agg(
+        F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    named = lines.join(customers.select("customer_key", "country"), "customer_key", "left").join(
+        products.select("product_key", "category"), "product_key", "left")
+    by = ["order_year", "country", "category"]
+    return named.groupBy(*by, "customer_key").agg(*totals).cube(*by).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_years", "all_countries", "all_categories"))],
+        *totals, F.count_distinct("customer_key").alias("total_customers"))
+
+
+def trailing_spend(lines: DataFrame, days: int = 365) -> DataFrame:
+    """What each customer spent on every day with an order, and over the ``days`` days ending then.
+
+    ``lines`` are cleansed order lines; missing amounts count as 0. Lines are summed per day
+    first, so the window of even the largest customer holds one row per calendar day.
+    """
+    daily = lines.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()).groupBy(
+        F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date")).agg(
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("day_sales"))
+    past = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
+    return daily.withColumn("trailing_sales", F.sum("day_sales").over(past))

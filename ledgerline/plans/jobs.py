@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import streaming
-from ledgerline.operators import estimates, explore, models, quality, reports, trends
+from ledgerline.operators import estimates, events, explore, models, quality, reports, trends
 from ledgerline.operators.silver import silver_sales as silver_lines
 from ledgerline.plans.warehouse import open_warehouse
 from ledgerline.session import scratch_path
@@ -479,6 +479,24 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_monthly_sales(spark, sink)
 
 
+# Events and loyalty ---------------------------------------------------------------
+
+def last_step_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """What each user did last before every purchase."""
+    return events.last_step_before_purchase(spark.read.parquet(f"{folder}/events.parquet"))
+
+
+def trailing_year_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer had spent over the past year at every order."""
+    return trends.trailing_spend(_wh(spark, folder).silver["silver_sales"])
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, country and category with all subtotals."""
+    wh = _wh(spark, folder)
+    return trends.sales_cube(wh.fact_sales, wh.dim_customers, wh.dim_products)
+
+
 # Estimates and models -----------------------------------------------------------
 
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
