@@ -4,8 +4,7 @@ A check returns the offending rows (empty means it passes); a profile returns
 distinct values to review.  Anti-joins compare business keys ignoring case and
 trailing spaces, never report a NULL probe, and are not silenced by NULLs
 among the reference keys (unlike ``NOT IN``).  Reference keys are reduced to
-their distinct values first, so a hot key costs one row, and a small reference
-side is broadcast behind a row-count check.
+their distinct values first, so a hot key costs one row.
 """
 
 from __future__ import annotations
