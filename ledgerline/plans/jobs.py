@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import streaming
-from ledgerline.operators import estimates, events, explore, models, quality, reports, trends
+from ledgerline.operators import estimates, events, explore, json_profile, models, quality, reports, trends, versions
 from ledgerline.operators.silver import silver_sales as silver_lines
 from ledgerline.plans.warehouse import open_warehouse
 from ledgerline.session import scratch_path
@@ -417,6 +417,10 @@ def check_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_fact_integrity(wh.fact_sales, wh.dim_customers, wh.dim_products)
 
 
+def check_version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.check_version_overlaps(_raw(spark, folder, "crm_prd_info"))
+
+
 #: The checks of the quality scorecard, in report order.
 SCORECARD_CHECKS = (
     "check_primary_key", "check_whitespace", "check_non_negative", "check_validity_order",
@@ -479,6 +483,24 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_monthly_sales(spark, sink)
 
 
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every user, kept up to date from the events read as a stream."""
+    tables = scratch_path(spark, "stream-user-sessions")
+    schema = spark.read.parquet(f"{folder}/events.parquet").schema
+    streaming.run_user_sessions(spark.readStream.schema(schema).parquet(f"{folder}/events.parque[t]"), tables,
+                                scratch_path(spark, "stream-user-sessions-checkpoint"))
+    return streaming.read_user_sessions(spark, tables)
+
+
+def stream_silent_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of web shop customers, from their order lines read as a stream."""
+    tables = scratch_path(spark, "stream-silent-customers")
+    streaming.run_silent_customers(
+        streaming.read_sales_stream(spark, f"{folder}/crm_web_sales.parque[t]"), tables,
+        scratch_path(spark, "stream-silent-customers-checkpoint"))
+    return streaming.read_silences(spark, tables)
+
+
 # Events and loyalty ---------------------------------------------------------------
 
 def last_step_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,6 +508,11 @@ def last_step_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return events.last_step_before_purchase(spark.read.parquet(f"{folder}/events.parquet"))
 
 
+def event_property_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields, types and counts of the JSON properties of all events."""
+    return json_profile.json_profile(spark.read.parquet(f"{folder}/events.parquet"), "props")
+
+
 def trailing_year_spend(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer had spent over the past year at every order."""
     return trends.trailing_spend(_wh(spark, folder).silver["silver_sales"])

@@ -18,10 +18,10 @@ def data_dir() -> str:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the six raw tables and the events of ``folder`` as views."""
+    """A DuckDB connection with the raw tables, web sales and events of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in (*RAW_TABLES, "events"):
+    for table in (*RAW_TABLES, "crm_web_sales", "events"):
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
