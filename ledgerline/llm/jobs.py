@@ -86,9 +86,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as rows of up to 2048 token ids, with the lengths of their segments."""
+    """All documents as rows of 2048 token ids and positions, with the lengths of their segments."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    return packing.pack(docs.select("doc_id", bpe.encode(spark, F.col("text"), rank_file()).alias("ids")))
+    return packing.pack(docs.select("doc_id", "text"), encode=packing.text_encoder(spark, rank_file()))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,16 +8,20 @@ the possible amounts of room finds that row in logarithmic time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from ledgerline.llm.bpe import SPLIT_PATTERN, read_ranks, share_vocabulary
 
 #: Ids that one packing group may hold; a task packs a longer partition in several groups.
 GROUP_IDS = 1 << 21
 
-PACKED_COLUMNS = ("token_ids binary, n_tokens int, segment_lengths array<int>, "
+PACKED_COLUMNS = ("token_ids binary, position_ids binary, n_tokens int, segment_lengths array<int>, "
                   "cumulative_lengths array<int>, doc_ids array<bigint>, doc_offsets array<bigint>")
 
 
@@ -76,54 +80,75 @@ def best_fit(lengths: list[int], length: int) -> list[list[int]]:
     return rows
 
 
-def pack_group(docs: list[tuple[int | None, bytes]], length: int) -> pa.RecordBatch:
+@lru_cache(maxsize=1)
+def _encoding(file_name: str):
+    from tiktoken import Encoding
+
+    ranks = {token: i for i, token in enumerate(read_ranks(SparkFiles.get(file_name)))}
+    return Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def text_encoder(spark: SparkSession, rank_file: str) -> Callable[[str], bytes]:
+    """A function for tasks that gives the ids of a whole text as little-endian 32-bit integers.
+
+    Strings that look like special tokens are ordinary text.
+    """
+    name = share_vocabulary(spark, rank_file)
+    return lambda text: _encoding(name).encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+
+def pack_group(docs: list[tuple[int | None, bytes]], length: int, pad: int = 0) -> pa.RecordBatch:
     """Pack the (doc_id, little-endian 32-bit ids) of one group."""
     pieces = [(doc, start // 4, ids[start:start + 4 * length])
               for doc, ids in docs for start in range(0, len(ids), 4 * length)]
-    columns: list[list] = [[] for _ in range(6)]
+    columns: list[list] = [[] for _ in range(7)]
     for row in best_fit([len(p[2]) // 4 for p in pieces], length):
         members = [pieces[i] for i in row]
         sizes = [len(ids) // 4 for _, _, ids in members]
-        values = (b"".join(ids for _, _, ids in members), sum(sizes), sizes,
-                  np.cumsum([0, *sizes]).tolist(), [doc for doc, _, _ in members],
+        ends = np.cumsum([0, *sizes])
+        padding = length - int(ends[-1])
+        positions = np.zeros(length, "<u4")
+        positions[:ends[-1]] = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        values = (b"".join(ids for _, _, ids in members) + np.full(padding, pad, "<u4").tobytes(),
+                  positions.tobytes(), sum(sizes), sizes, ends.tolist(), [doc for doc, _, _ in members],
                   [start for _, start, _ in members])
         for column, value in zip(columns, values):
             column.append(value)
-    kinds = (pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()),
+    kinds = (pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()),
              pa.list_(pa.int64()), pa.list_(pa.int64()))
     names = [part.split()[0] for part in PACKED_COLUMNS.split(", ")]
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-def pack(encoded: DataFrame, length: int = 2048) -> DataFrame:
-    """Pack (doc_id, token ids as binary) into rows of at most ``length`` ids.
+def pack(documents: DataFrame, length: int = 2048, pad: int = 0,
+         encode: Callable[[str], bytes] | None = None) -> DataFrame:
+    """Pack (doc_id, token ids as binary) into rows of ``length`` ids; with ``encode``,
+    the second column holds texts, which it turns into ids.
 
     Each partition is packed on its own, in groups of ``GROUP_IDS``, so no shuffle
-    is needed and at most the last rows of a group have room left. Positions start
-    again at every entry of ``cumulative_lengths``; ``doc_offsets`` says where in its
-    document a segment begins, so documents can be put together again. Documents
-    without tokens take no room; repeated documents are packed each time.
+    is needed and at most the last rows of a group have room left, filled with ``pad``.
+    ``token_ids`` and ``position_ids`` hold ``length`` little-endian 32-bit integers; positions
+    start again at every entry of ``cumulative_lengths`` and are 0 in the padding. ``doc_offsets``
+    says where in its document a segment begins, so documents can be put together again. Null
+    and empty documents take no room; repeated documents are packed each time.
     """
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = [], 0
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                group.append((doc, ids.as_py() or b""))
-                held += len(group[-1][1]) // 4
+            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                content = value.as_py()
+                ids = (encode(content) if encode and content else content) or b""
+                group.append((doc, ids))
+                held += len(ids) // 4
                 if held >= GROUP_IDS:
-                    yield pack_group(group, length)
+                    yield pack_group(group, length, pad)
                     group, held = [], 0
         if group:
-            yield pack_group(group, length)
+            yield pack_group(group, length, pad)
 
-    return encoded.mapInArrow(pack_partition, PACKED_COLUMNS)
+    return documents.mapInArrow(pack_partition, PACKED_COLUMNS)
 
 
-def id_matrix(row: dict, length: int, pad: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """One packed row as padded ids and positions that restart with each segment."""
-    ids = np.full(length, pad, np.uint32)
-    ids[:row["n_tokens"]] = np.frombuffer(row["token_ids"], "<u4")
-    positions = np.zeros(length, np.int32)
-    for start, size in zip(row["cumulative_lengths"], row["segment_lengths"]):
-        positions[start:start + size] = np.arange(size)
-    return ids, positions
+def id_matrix(rows: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed rows as a matrix of padded ids and one of positions."""
+    return tuple(np.array([np.frombuffer(row[name], "<u4") for row in rows]) for name in ("token_ids", "position_ids"))

@@ -32,8 +32,10 @@ def test_packing_loses_nothing_and_fits_best(spark):
     docs = [(i, np.arange(n, dtype="<u4").tobytes()) for i, n in enumerate([0, 1, 16, 17, 100, *rng.choices(range(1, 40), k=80)])]
     rows = packing.pack(spark.createDataFrame(docs, "doc_id bigint, ids binary"), 16).collect()
     parts = {}
-    for row in rows:
-        ids, positions = packing.id_matrix(row.asDict(), 16)
+    matrix, positions_of_rows = packing.id_matrix(rows)
+    assert matrix.shape == positions_of_rows.shape == (len(rows), 16)
+    for row, ids, positions in zip(rows, matrix, positions_of_rows):
+        assert not ids[row.n_tokens:].any() and not positions[row.n_tokens:].any()
         assert row.n_tokens == sum(row.segment_lengths) <= 16 and row.cumulative_lengths[-1] == row.n_tokens
         for doc, offset, start, size in zip(row.doc_ids, row.doc_offsets, row.cumulative_lengths, row.segment_lengths):
             parts[doc, offset] = ids[start:start + size].tobytes()
@@ -43,6 +45,24 @@ def test_packing_loses_nothing_and_fits_best(spark):
     assert packing.best_fit([5, 9, 3, 7, 8], 16) == [[1, 3], [4, 0, 2]]
 
 
+def test_packed_texts_are_the_tokens_of_every_document(spark, tmp_path):
+    texts = ["", None, "word " * 3000, "<|endoftext|> is plain text", "naïve Ünïcode 漢字\u2003 \n", "same", "same", "x" * 50_000]
+    docs = [(None if t == "same" else i, t, "clash") for i, t in enumerate(texts)]
+    spark.createDataFrame(docs, "doc_id bigint, text string, token_ids string").write.parquet(f"{tmp_path}/documents.parquet")
+    parts = {}
+    for row in jobs.packed_tokens(spark, str(tmp_path)).collect():
+        ids = np.frombuffer(row.token_ids, "<u4")
+        for doc, offset, start, size in zip(row.doc_ids, row.doc_offsets, row.cumulative_lengths, row.segment_lengths):
+            parts.setdefault((-1 if doc is None else doc, offset), []).append(ids[start:start + size].tobytes())
+    decoder = bpe.Decoder(bpe.read_ranks(jobs.rank_file()))
+    for i, text in enumerate(texts):
+        if text != "same":
+            found = b"".join(parts[key][0] for key in sorted(parts) if key[0] == i)
+            assert decoder.decode(found).decode() == (text or "")
+    assert [decoder.decode(ids) for ids in parts[-1, 0]] == [b"same", b"same"]
+    assert packing.pack(spark.createDataFrame([], "doc_id bigint, ids binary")).count() == 0
+
+
 def test_window_search_matches_brute_force(spark, documents):
     texts = [row.text for row in documents.collect()]
     whole = " ".join(texts[0].split()[:40]) if texts[0] else "one two"
