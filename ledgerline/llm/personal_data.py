@@ -88,6 +88,33 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+#: Spans handled in one go: arrays grow by blocks, so time stays in line with their number.
+BLOCK = 256
+#: Code points in one part of a text, so that a piece is found without reading from the start.
+PART = 1024
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _blocks(array: str) -> str:
+    """SQL for a non-empty array cut into blocks."""
+    return f"transform(sequence(0, (size({array}) - 1) div {BLOCK}), b -> slice({array}, b * {BLOCK} + 1, {BLOCK}))"
+
+
+def _parts(text: str) -> str:
+    return f"regexp_extract_all({text}, '(?s).{{1,{PART}}}', 0)"
+
+
+def _piece(parts: str, start: str, end: str) -> str:
+    """SQL for the code points from ``start`` to before ``end`` of a text cut into parts."""
+    first = f"({start}) div {PART}"
+    return (f"substring(array_join(slice({parts}, int({first} + 1), int(({end} - 1) div {PART} - {first} + 1)), ''), "
+            f"({start}) % {PART} + 1, {end} - ({start}))")
+
+
 def find_spans(text: str, kind: Kind) -> Column:
     """Confirmed spans of one kind in the column named ``text``, by position.
 
@@ -97,24 +124,27 @@ def find_spans(text: str, kind: Kind) -> Column:
     """
     value, pattern = f"coalesce({text}, '')", _literal(kind.pattern)
     context = _literal(rf"(?i)\b({kind.context})")
+    matches = f"""zip_with(regexp_extract_all({value}, {pattern}, 0), split({value}, {pattern}, -1),
+                           (m, gap) -> struct(m AS m, gap AS gap))"""
+    in_block = f"""aggregate(block, struct(0 AS at, CAST(array() AS array<struct<start:int,end:int>>) AS spans),
+      (acc, x) -> struct(
+        acc.at + length(x.gap) + coalesce(length(x.m), 0) AS at,
+        CASE WHEN x.m IS NULL OR NOT ({kind.check.replace("(m", "(x.m")}) THEN acc.spans
+        ELSE concat(acc.spans, array(struct(acc.at + length(x.gap) AS start,
+                                            acc.at + length(x.gap) + length(x.m) AS end))) END AS spans))"""
+    spans = f"""flatten(aggregate(
+      transform({_blocks("found")}, block -> {in_block}),
+      struct(0 AS at, CAST(array() AS array<array<struct<start:int,end:int>>>) AS spans),
+      (whole, part) -> struct(whole.at + part.at AS at, concat(whole.spans, array(
+        transform(part.spans, s -> struct(whole.at + s.start AS start, whole.at + s.end AS end)))) AS spans)).spans)"""
+    scored = f"""transform({_let("found", matches, spans)},
+      s -> struct({_literal(kind.name)} AS kind, s.start AS start, s.end AS end,
+        least(1D, {kind.score}D + CASE WHEN regexp_like(
+          {_piece("parts", f"greatest(0, s.start - {CONTEXT_CHARS})", "s.start")}, {context})
+          THEN {CONTEXT_GAIN}D ELSE 0D END) AS score))"""
     return F.expr(f"""
-    CASE WHEN regexp_like({value}, {pattern}) THEN
-      filter(transform(
-        aggregate(
-          zip_with(regexp_extract_all({value}, {pattern}, 0), split({value}, {pattern}, -1),
-                   (m, gap) -> struct(m AS m, gap AS gap)),
-          struct(0 AS at, CAST(array() AS array<struct<m:string,start:int,end:int>>) AS spans),
-          (acc, x) -> struct(
-            acc.at + length(x.gap) + coalesce(length(x.m), 0) AS at,
-            CASE WHEN x.m IS NULL OR NOT ({kind.check.replace("(m", "(x.m")}) THEN acc.spans
-            ELSE concat(acc.spans, array(struct(x.m AS m, acc.at + length(x.gap) AS start,
-                                                acc.at + length(x.gap) + length(x.m) AS end))) END AS spans)
-        ).spans,
-        s -> struct({_literal(kind.name)} AS kind, s.start AS start, s.end AS end,
-          least(1D, {kind.score}D + CASE WHEN regexp_like(
-            substring({value}, greatest(1, s.start - {CONTEXT_CHARS - 1}), least(s.start, {CONTEXT_CHARS})), {context})
-            THEN {CONTEXT_GAIN}D ELSE 0D END) AS score)),
-        s -> s.score >= {THRESHOLD}D)
+    CASE WHEN regexp_like({value}, {pattern})
+    THEN filter({_let("parts", _parts(value), scored)}, s -> s.score >= {THRESHOLD}D)
     ELSE CAST(array() AS array<{SPAN}>) END""")
 
 
@@ -132,13 +162,15 @@ def masked(text: str, spans: str) -> Column:
     Of overlapping spans the first one, or the longest of those with one start, is
     named; the text that later ones add is removed with it. Null stays null.
     """
+    ordered = f"array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END)"
+    in_block = f"""aggregate(block, struct(CAST(array() AS array<string>) AS done, whole.at AS at),
+      (acc, s) -> CASE WHEN s.start < acc.at THEN struct(acc.done AS done, greatest(acc.at, s.end) AS at)
+        ELSE struct(concat(acc.done, array({_piece("parts", "acc.at", "s.start")}, '<', s.kind, '>')) AS done,
+                    s.end AS at) END)"""
+    joined = _let("part", in_block, "struct(concat(whole.done, array(array_join(part.done, ''))) AS done, part.at AS at)")
+    result = f"""aggregate({_blocks("ordered")}, struct(CAST(array() AS array<string>) AS done, 0 AS at),
+      (whole, block) -> {joined},
+      whole -> concat(array_join(whole.done, ''), substring({text}, whole.at + 1)))"""
     return F.expr(f"""
-    CASE WHEN {text} IS NULL OR size({spans}) = 0 THEN {text} ELSE
-      aggregate(
-        array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
-        struct('' AS done, 0 AS at),
-        (acc, s) -> CASE WHEN s.start < acc.at THEN struct(acc.done AS done, greatest(acc.at, s.end) AS at)
-          ELSE struct(concat(acc.done, substring({text}, acc.at + 1, s.start - acc.at), '<', s.kind, '>') AS done,
-                      s.end AS at) END,
-        acc -> concat(acc.done, substring({text}, acc.at + 1)))
-    END""")
+    CASE WHEN {text} IS NULL OR size({spans}) = 0 THEN {text}
+    ELSE {_let("parts", _parts(text), _let("ordered", ordered, result))} END""")

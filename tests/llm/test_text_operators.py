@@ -105,6 +105,39 @@ def test_tables_of_one_pass_stay_small():
     assert (table.shift.nbytes + table.codes.nbytes) * overlap.PASS_BYTES / len(text) < 128 << 20
 
 
+def plain_spans(text):
+    """The four base kinds by Python's own patterns."""
+    def luhn(digits):
+        return sum(sum(divmod(2 * int(d), 10)) if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    kinds = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15))
+    return [(kind, m.start(), m.end()) for kind, pattern, check in kinds
+            for m in re.finditer(pattern, text or "") if check(m[0])]
+
+
+def test_personal_data_matches_plain_patterns_in_texts_of_any_length(spark, documents):
+    # Made-up contacts; the long texts hold thousands of them, some behind characters outside the basic plane.
+    contact = "mail u{}@ex.org or +1 (555) 010-{:04d}, host 10.0.{}.1, card 4111 1111 1111 1111. "
+    texts = [row.text for row in documents.collect()] + [
+        "".join(contact.format(i, i, i % 300) for i in range(3000)), "😀é " * 1500 + contact.format(1, 2, 3) * 400]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8)
+    for row in table.withColumn("spans", personal_data.personal_data("text", personal_data.BASE_KINDS)).withColumn(
+            "masked", personal_data.masked("text", "spans")).collect():
+        assert [(s.kind, s.start, s.end) for s in row.spans] == plain_spans(row.text)
+        done, at = [], 0
+        for span in sorted(row.spans, key=lambda s: (s.start, -s.end)):
+            if span.start >= at:
+                done += [row.text[at:span.start], f"<{span.kind}>"]
+            at = max(at, span.end)
+        assert row.masked == (row.text and "".join(done) + row.text[at:])
+
+
 def test_personal_data_spans(spark):
     # Numbers, accounts and addresses are invented; the card number only passes the checksum.
     cases = {
