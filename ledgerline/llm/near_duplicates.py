@@ -24,7 +24,7 @@ from ledgerline.session import checkpoint_root
 
 #: Min-hash values per band; chance that a pair at the threshold shares no band.
 BAND_ROWS, MISS = 5, 1e-6
-#: Min-hash values whose low two bits are kept in a signature of 256 bits.
+#: Min-hash values of which two bits each are kept in a signature of 256 bits.
 SIGNATURE = 128
 #: Documents of one cluster that a task compares at a time.
 CHUNK = 4096
@@ -38,7 +38,7 @@ def band_count(percent: int) -> int:
 
 
 def signatures(least: np.ndarray) -> np.ndarray:
-    """The low two bits of the first 128 min-hashes of each row, in four 64-bit words."""
+    """Bits 11 and 12 of the first 128 min-hashes of each row, in four 64-bit words."""
     bits = (least[:, :SIGNATURE] >> np.uint32(11) & np.uint32(3)).astype(np.uint64).reshape(-1, 4, 32)
     return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2)
 
