@@ -29,7 +29,10 @@ def _where(docs: DataFrame, value: Column, keep: Column) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that occur in ``lang``; those without a letter go."""
+    """Documents whose language can be told; those without a letter go.
+
+    The classifier names a language that occurs in ``lang`` for every other text, so all of them stay.
+    """
     _small_batches(spark)
     model = language.train(docs, "text", "lang", "doc_id")
     return _where(docs, language.predict_language(docs["text"], docs, model),
