@@ -176,3 +176,21 @@ def decode(spark: SparkSession, ids: Column, rank_file: str) -> Column:
             yield pa.array([decoder.decode(r.as_py()) for r in rows], pa.binary())
 
     return decode_ids(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, rank_file: str) -> Column:
+    """Each text's token ids and the bytes they decode to, as a struct ``ids, decoded``.
+
+    The same as :func:`encode` followed by :func:`decode`, in one Python worker instead of two.
+    """
+    name = share_vocabulary(spark, rank_file)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _shared(Encoder, name), _shared(Decoder, name)
+        for texts in batches:
+            ids = encoder.encode_array(texts)
+            decoded = pa.array([decoder.decode(row.as_py()) for row in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return encode_and_decode(text)

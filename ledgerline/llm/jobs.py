@@ -40,9 +40,8 @@ def held_out(key: str, folds: int, fold: int) -> Column:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of every document and of the text decoded from them."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    encoded = docs.select("doc_id", bpe.encode(spark, F.col("text"), rank_file()).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(spark, F.col("ids"), rank_file()).alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+    found = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), rank_file()).alias("found"))
+    return found.select("doc_id", "found.*").select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

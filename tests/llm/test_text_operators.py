@@ -25,6 +25,10 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(spark, documents):
     for row in ids.withColumn("back", bpe.decode(spark, F.col("ids"), ranks)).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode_ordinary(row.text or "")
         assert row.back == (row.text or "").encode()
+    both = documents.select("text", bpe.round_trip(spark, F.col("text"), ranks).alias("found")).select("text", "found.*")
+    for row in both.collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode_ordinary(row.text or "")
+        assert row.decoded == (row.text or "").encode()
 
 
 def test_packing_loses_nothing_and_fits_best(spark):
