@@ -74,10 +74,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents (little-endian, 32 bits) and the text they decode to."""
     _small_batches(spark)
-    ranks = jobs.rank_file()
-    encoded = docs.select("doc_id", bpe.encode(spark, docs["text"], ranks).alias("token_ids"))
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
-                          bpe.decode(spark, F.col("token_ids"), ranks).cast("string").alias("text"))
+    found = docs.select("doc_id", bpe.round_trip(spark, docs["text"], jobs.rank_file()).alias("found"))
+    return found.select("doc_id", (F.octet_length("found.ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.col("found.ids").alias("token_ids"), F.col("found.decoded").cast("string").alias("text"))
 
 
 STAGES = [
