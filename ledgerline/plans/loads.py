@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
 from ledgerline.plans.manifest import Entry, Manifest
-from ledgerline.plans.warehouse import spread_lines
+from ledgerline.plans.warehouse import sales_by_customer
 from ledgerline.operators.silver import (
     SILVER_SOURCES,
     SILVER_TABLES,
@@ -272,8 +272,8 @@ def publish_gold(spark: SparkSession, layout: WarehouseLayout,
             silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])),
         ("dim_products", lambda: gold_ops.dim_products(
             silver["silver_products"], silver["silver_categories"])),
-        ("fact_sales", lambda: spread_lines(gold_ops.fact_sales(
-            silver["silver_sales"], written("dim_products"), written("dim_customers")))),
+        ("fact_sales", lambda: sales_by_customer(
+            silver["silver_sales"], written("dim_products"), written("dim_customers"))),
         ("report_customers", lambda: reports.customer_report(
             written("fact_sales"), written("dim_customers"))),
         ("report_products", lambda: reports.product_report(

@@ -88,6 +88,22 @@ def test_fact_join_splits_a_hot_product(spark):
     assert "SortMergeJoin(skew=true)" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_sales_lines_are_shuffled_once(spark):
+    from ledgerline.plans.warehouse import sales_by_customer
+
+    lines = spark.range(0, 1000, 1, 1).selectExpr(
+        "concat('SO', id) sls_ord_num", "concat('P', id % 50) sls_prd_key", "id % 70 sls_cust_id",
+        "date'2013-01-01' sls_order_dt", "date'2013-01-02' sls_ship_dt", "date'2013-01-03' sls_due_dt",
+        "id sls_sales", "1 sls_quantity", "id sls_price")
+    products = spark.range(50).selectExpr("concat('P', id) product_number", "id + 1 product_key")
+    customers = spark.range(60).selectExpr("id customer_id", "id + 1 customer_key")
+    fact = sales_by_customer(lines, products, customers)
+    assert fact.count() == 1000 and fact.where("customer_key IS NULL").count() == 140
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    # One exchange of the lines and one of the customers; the products are broadcast.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("SortMergeJoin") == 1
+
+
 def test_a_changed_raw_table_is_read_again(spark, sf0001, tmp_path):
     from ledgerline.plans import jobs
     from ledgerline.sources.schemas import RAW_TABLES
