@@ -59,6 +59,11 @@ def test_distinct_counts_beside_measures(spark, rows):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == expected
 
 
+def test_customer_report_does_not_copy_the_lines(spark, rows):
+    customers = spark.createDataFrame([(i, i, "A", "B", None) for i in range(1, 30)], CUSTOMERS)
+    assert "Expand" not in plan(reports.customer_report(spark.createDataFrame(rows, FACT), customers))
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
