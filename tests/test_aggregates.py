@@ -64,6 +64,13 @@ def test_customer_report_does_not_copy_the_lines(spark, rows):
     assert "Expand" not in plan(reports.customer_report(spark.createDataFrame(rows, FACT), customers))
 
 
+def test_product_report_does_not_copy_the_lines(spark, rows):
+    products = spark.createDataFrame([(i, "P", "C", "S", 3) for i in range(1, 7)], PRODUCTS)
+    report = reports.product_report(spark.createDataFrame(rows, FACT), products)
+    assert "Expand" not in plan(report)
+    assert report.count() == len({r[1] for r in rows if r[3]})
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
