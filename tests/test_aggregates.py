@@ -71,6 +71,14 @@ def test_product_report_does_not_copy_the_lines(spark, rows):
     assert report.count() == len({r[1] for r in rows if r[3]})
 
 
+def test_customer_health_counts_orders_without_their_measures(spark, rows):
+    customers = spark.createDataFrame([(i, i, "A", "B", None) for i in range(1, 30)], CUSTOMERS)
+    products = spark.createDataFrame([(i, "P", "C", "S", 3) for i in range(1, 7)], PRODUCTS)
+    health = reports.customer_health(spark.createDataFrame(rows, FACT), customers, products)
+    assert health.count() > 0
+    assert not re.search(r"keys=\[[^\]]*order_number[^\]]*\], functions=\[[^\]]", plan(health))
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
