@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import full_name, hundredths, int_div, join_key, month_diff, percent_text, ratio2
+from ledgerline.operators.aggregates import beside_lines
 from ledgerline.operators.explore import sales_by_product_key
 
 
@@ -306,19 +308,22 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """Sales, units and distinct buying customers by year, country and category, with all subtotals.
 
     ``all_years``, ``all_countries`` and ``all_categories`` tell subtotals from groups whose
-    value is NULL. Lines are summed per year, customer and product before they meet the
-    dimensions, and per customer before the subtotals are made, so every distinct count is
-    exact and no hot product or customer is gathered line by line.
+    value is NULL.  All subtotals are made per customer first, where the customer's rows lie
+    together already.  A customer is then one row in each group, so distinct customers are
+    counted by adding rows, and no list of them is kept or shuffled for any group.
     """
-    totals = [F.sum("total_sales").cast("long").alias("total_sales"), F.sum("total_quantity").cast("long").alias("total_quantity")]
-    lines = dated(fact).groupBy(F.year("order_date").alias("order_year"), "customer_key", "product_key").agg(
-        F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
-    named = lines.join(customers.select("customer_key", "country"), "customer_key", "left").join(
-        products.select("product_key", "category"), "product_key", "left")
-    by = ["order_year", "country", "category"]
-    return named.groupBy(*by, "customer_key").agg(*totals).cube(*by).agg(
-        *[(F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_years", "all_countries", "all_categories"))],
-        *totals, F.count_distinct("customer_key").alias("total_customers"))
+    totals = [F.sum(c).cast("long").alias(c) for c in ("total_sales", "total_quantity")]
+    by, flags = ("order_year", "country", "category"), ("all_years", "all_countries", "all_categories")
+    lines = dated(fact).select("customer_key", "product_key", F.year("order_date").alias("order_year"),
+                               F.col("sales_amount").alias("total_sales"), F.col("quantity").alias("total_quantity"))
+    bought = lines.join(beside_lines(products.select("product_key", "category")), "product_key", "left").groupBy(
+        "customer_key", "order_year", "category").agg(*totals)
+    named = bought.join(customers.select("customer_key", "country"), "customer_key", "left")
+    subtotals = F.inline(F.array(*[F.struct(*[F.lit(whole).alias(flag) for whole, flag in zip(choice, flags)])
+                                   for choice in product((False, True), repeat=len(by))]))
+    each = named.select("*", subtotals).groupBy(
+        "customer_key", *flags, *[F.when(~F.col(flag), F.col(c)).alias(c) for c, flag in zip(by, flags)]).agg(*totals)
+    return each.groupBy(*by, *flags).agg(*totals, F.count("customer_key").alias("total_customers"))
 
 
 def trailing_spend(lines: DataFrame, days: int = 365) -> DataFrame:

@@ -79,6 +79,26 @@ def test_customer_health_counts_orders_without_their_measures(spark, rows):
     assert not re.search(r"keys=\[[^\]]*order_number[^\]]*\], functions=\[[^\]]", plan(health))
 
 
+def test_sales_cube_counts_customers_without_lists(spark, rows):
+    countries = {i: (None, "France", "Canada")[i % 3] for i in range(1, 30)}
+    categories = {i: (None, "Bikes")[i % 2] for i in range(1, 7)}
+    cube = trends.sales_cube(spark.createDataFrame(rows, FACT),
+                             spark.createDataFrame([*countries.items()], "customer_key long, country string"),
+                             spark.createDataFrame([*categories.items()], "product_key long, category string"))
+    groups = {}
+    for _, product, customer, day, sales, units in rows:
+        if day:
+            values = (day.year, countries.get(customer), categories.get(product))
+            for whole in itertools.product((False, True), repeat=3):
+                key = (*[None if w else v for w, v in zip(whole, values)], *whole)
+                groups.setdefault(key, []).append((sales, units, customer))
+    expected = {key: (total(g[0] for g in group), total(g[1] for g in group), len({g[2] for g in group} - {None}))
+                for key, group in groups.items()}
+    got = cube.collect()
+    assert len(got) == len(expected) and {tuple(r[:6]): tuple(r[6:]) for r in got} == expected
+    assert "Expand" not in plan(cube)
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
