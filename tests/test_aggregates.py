@@ -117,3 +117,7 @@ def test_churn_model_reads_features_computed_once(spark, rows, fitted):
     assert "Expand" not in plan(models.churn_features(fact, dt.date(2013, 6, 1)))
     models.train_churn_model(fact, horizon_days=400)
     assert len(fitted) == 1 and "Exchange" not in plan(fitted[0])
+
+
+def test_customer_segments_read_features_computed_once(spark, rows):
+    assert "Exchange" not in plan(models.fit_customer_kmeans(spark.createDataFrame(rows, FACT), k=2)[1])
