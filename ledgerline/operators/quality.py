@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, join_key
+from ledgerline.operators.aggregates import beside_lines
 from ledgerline.operators.cleansing import (
     category_code,
     parse_int_date,
@@ -288,13 +289,21 @@ def profile_version_counts(products: DataFrame) -> DataFrame:
     return counts.select("cat_id", "version_count").distinct()
 
 
+def unmatched_keys(fact: DataFrame, dimension: DataFrame, key: str, found: str) -> DataFrame:
+    """The non-NULL keys of ``fact`` that match no dimension row, in the column ``found``."""
+    used = fact.select(F.col(key).alias(found)).where(F.col(found).isNotNull()).distinct()
+    return beside_lines(used.join(dimension, F.col(found) == dimension[key], "left_anti"))
+
+
 def check_fact_integrity(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> DataFrame:
-    """Fact rows whose customer or product key is NULL or matches no dimension row."""
-    ck = cust.select(F.col("customer_key").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
-    pk = prod.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_has_p")).distinct()
-    joined = (fact.join(ck, fact["customer_key"] == F.col("_ck"), "left")
-              .join(pk, fact["product_key"] == F.col("_pk"), "left"))
-    return joined.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*fact.columns)
+    """Fact rows whose customer or product key is NULL or matches no dimension row.
+
+    Only the distinct keys meet the dimensions; the few unmatched ones then come to the lines.
+    """
+    joined = (fact.join(unmatched_keys(fact, cust, "customer_key", "_ck"), F.col("customer_key") == F.col("_ck"), "left")
+              .join(unmatched_keys(fact, prod, "product_key", "_pk"), F.col("product_key") == F.col("_pk"), "left"))
+    return joined.where(F.col("customer_key").isNull() | F.col("product_key").isNull()
+                        | F.col("_ck").isNotNull() | F.col("_pk").isNotNull()).select(*fact.columns)
 
 
 def scorecard(checks: dict[str, Callable[[], DataFrame]],

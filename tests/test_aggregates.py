@@ -99,6 +99,15 @@ def test_sales_cube_counts_customers_without_lists(spark, rows):
     assert "Expand" not in plan(cube)
 
 
+def test_integrity_check_leaves_the_lines_in_place(spark, rows, no_small_tables):
+    customers = spark.range(1, 30).withColumnRenamed("id", "customer_key")
+    products = spark.range(1, 7).withColumnRenamed("id", "product_key")
+    found = quality.check_fact_integrity(spark.createDataFrame(rows, FACT), customers, products)
+    bad = [r for r in rows if r[2] not in range(1, 30) or r[1] not in range(1, 7)]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, bad))
+    assert not re.search(r"SortMergeJoin.*LeftOuter", plan(found))
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
