@@ -130,3 +130,11 @@ def test_churn_model_reads_features_computed_once(spark, rows, fitted):
 
 def test_customer_segments_read_features_computed_once(spark, rows):
     assert "Exchange" not in plan(models.fit_customer_kmeans(spark.createDataFrame(rows, FACT), k=2)[1])
+
+
+def test_churn_backtest_reads_features_computed_once(spark, rows, fitted):
+    sales = spark.createDataFrame(some_return(rows), FACT).selectExpr(
+        "customer_key sls_cust_id", "order_number sls_ord_num", "product_key sls_prd_key",
+        "order_date sls_order_dt", "sales_amount sls_sales")
+    assert models.churn_backtest(sales, dt.date(2013, 6, 1)).count() > 0
+    assert len(fitted) == 1 and "Exchange" not in plan(fitted[0])
