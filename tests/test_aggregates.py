@@ -108,6 +108,17 @@ def test_integrity_check_leaves_the_lines_in_place(spark, rows, no_small_tables)
     assert not re.search(r"SortMergeJoin.*LeftOuter", plan(found))
 
 
+def test_products_come_to_the_lines_at_any_broadcast_limit(spark, no_small_tables):
+    lines = spark.range(0, 1000, 1, 1).selectExpr(
+        "concat('SO', id) sls_ord_num", "concat('P', id % 50) sls_prd_key", "id % 70 sls_cust_id",
+        "date'2013-01-01' sls_order_dt", "date'2013-01-02' sls_ship_dt", "date'2013-01-03' sls_due_dt",
+        "id sls_sales", "1 sls_quantity", "id sls_price")
+    fact = sales_by_customer(lines, spark.range(50).selectExpr("concat('P', id) product_number", "id + 1 product_key"),
+                             spark.range(60).selectExpr("id customer_id", "id + 1 customer_key"))
+    assert fact.count() == 1000
+    assert plan(fact).count("SortMergeJoin") == 1
+
+
 @pytest.fixture()
 def fitted(monkeypatch):
     """The rows that churn models are fitted on."""
