@@ -13,11 +13,12 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows with more copies in ``new`` ('insert') or in ``old`` ('delete'), and how many more.
 
     Rows are equal when all columns are, NULL included. Copies are counted with a sign in
-    one aggregate over both deliveries, so a row repeated many times shrinks to one before
-    the shuffle and neither delivery is sorted.
+    one aggregate over both deliveries, so neither is sorted. The rows are shuffled first:
+    few of them repeat within one task's input, so counting there would only fill the
+    memory with a large delivery and spill it.
     """
     signed = new.withColumn("copies", F.lit(1)).unionByName(old.withColumn("copies", F.lit(-1)))
-    net = signed.groupBy(*new.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+    net = signed.repartition(*new.columns).groupBy(*new.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
     return net.select(*new.columns, F.when(F.col("copies") > 0, "insert").otherwise("delete").alias("change_type"),
                       F.abs("copies").alias("copies"))
 

@@ -26,6 +26,15 @@ def test_a_feed_leads_from_the_old_delivery_to_the_new(spark, monkeypatch):
     assert changes.change_feed(before.limit(0), before.limit(0)).count() == 0
 
 
+def test_deliveries_are_shuffled_before_their_rows_are_counted(spark):
+    """Counting before the shuffle would hold a task's whole share of the lines in memory."""
+    lines = spark.range(100).selectExpr("id", "id % 7 AS v")
+    plan = changes.change_feed(lines.where("id > 3"), lines)._jdf.queryExecution().executedPlan().toString()
+    counting, reading = plan.split("Exchange")
+    assert "HashAggregate" in counting
+    assert "HashAggregate" not in reading
+
+
 def test_overlaps_of_one_product_match_all_pairs(spark):
     rng = random.Random(2)
     first = dt.datetime(2001, 1, 1)
