@@ -202,44 +202,48 @@ def check_sales_consistency(sales: DataFrame) -> DataFrame:
     return sales.where(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
 
 
+def lines_without_match(sales: DataFrame, key: Column, reference: DataFrame, reference_key: Column) -> DataFrame:
+    """How many lines have a non-NULL ``key`` that ``reference`` lacks, in the column ``violations``.
+
+    Lines are counted per key before the lookup, so only keys and counts are shuffled.
+    """
+    per_key = (sales.select(key.alias("_key")).where(F.col("_key").isNotNull())
+               .groupBy("_key").agg(F.count(F.lit(1)).alias("_lines")))
+    known = reference.select(reference_key.alias("_known"))
+    return (per_key.join(known, F.col("_key") == F.col("_known"), "left_anti")
+            .agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("violations")))
+
+
 def sales_line_check_counts(sales: DataFrame, products: DataFrame,
                             customers: DataFrame) -> DataFrame:
-    """Violation counts of five checks over raw sales lines in one pass.
+    """Violation counts of five checks over raw sales lines.
 
     Equal to counting the rows of :func:`check_int_date_format`,
     :func:`check_int_date_range`, :func:`check_order_sequence` (on the
     cleansed dates), :func:`check_sales_product`
-    and :func:`check_sales_customer`, but the largest table is scanned once:
-    the two key lookups are left joins against the distinct reference keys,
-    and the counts are one aggregate.
-    :func:`check_sales_consistency` counts distinct amounts, which would copy every
-    joined line, so it has a narrow scan of its own.
+    and :func:`check_sales_customer`.  The three date checks are one aggregate over
+    a single scan, which shuffles nothing but its counts; the two key lookups read
+    one column each (see :func:`lines_without_match`), so no line travels with its dates.
+    :func:`check_sales_consistency` counts distinct amounts and has a scan of its own too.
     Returns ``(check_name, violations)`` rows.
     """
-    prod_keys = (products.select(join_key("prd_key").alias("_pk"))
-                 .where(F.col("_pk").isNotNull()).distinct().withColumn("_has_p", F.lit(True)))
-    cust_keys = (customers.select(F.col("cst_id").alias("_ck"))
-                 .where(F.col("_ck").isNotNull()).distinct().withColumn("_has_c", F.lit(True)))
-    lines = sales.withColumn("_probe_p", join_key("sls_prd_key"))
-    flagged = (lines.join(prod_keys, F.col("_probe_p") == F.col("_pk"), "left")
-               .join(cust_keys, F.col("sls_cust_id") == F.col("_ck"), "left"))
-
     def per_column(pred) -> Column:
         return sum((F.col(c).isNotNull() & pred(F.col(c))).cast("long") for c in INT_DATE_COLUMNS)
 
     dates = [parse_int_date(c) for c in INT_DATE_COLUMNS]
-    counts = flagged.agg(
+    counts = sales.agg(
         F.sum(per_column(bad_int_date_format)).alias("check_int_date_format"),
         F.sum(per_column(outside_int_date_range)).alias("check_int_date_range"),
         F.count_if(order_out_of_sequence(*dates)).alias("check_order_sequence"),
-        F.count_if(F.col("_probe_p").isNotNull() & F.col("_has_p").isNull())
-        .alias("check_sales_product"),
-        F.count_if(F.col("sls_cust_id").isNotNull() & F.col("_has_c").isNull())
-        .alias("check_sales_customer"),
     )
     names = counts.columns
     counts = counts.select([F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names])
-    return counts.unpivot([], names, "check_name", "violations")
+    out = counts.unpivot([], names, "check_name", "violations")
+    for name, found in (
+            ("check_sales_product", lines_without_match(sales, join_key("sls_prd_key"), products, join_key("prd_key"))),
+            ("check_sales_customer", lines_without_match(sales, F.col("sls_cust_id"), customers, F.col("cst_id")))):
+        out = out.unionByName(found.select(F.lit(name).alias("check_name"), "violations"))
+    return out
 
 
 def check_demographics_customer(demographics: DataFrame, customers: DataFrame,

@@ -100,3 +100,25 @@ def test_preview_validity_of_two_keys(spark):
     assert got == {1: ("AC_HE", "HL-U509", day(2012, 6, 30)), 2: ("AC_HE", "HL-U509", day(2013, 6, 30)),
                    3: ("AC_HE", "HL-U509", None), 4: ("AC_HE", "HL-U509-R", day(2012, 2, 29)),
                    5: ("AC_HE", "HL-U509-R", None)}
+
+
+def test_sales_lines_are_counted_without_shuffling_them(spark):
+    schema = RAW_SCHEMAS["crm_sales_details"]
+    rows = [("SO1", "P-1", 1, 20130101, 20130105, 20130108, 5, 1, 5)] * 3 + [
+        ("SO2", "p-1 ", None, 0, 20130105, 20130108, 5, 1, 5),
+        ("SO3", "P-9", 7, 20130110, 20130105, 20130108, 5, 1, 5),
+        ("SO3", "P-9", 7, 2013, None, 20130108, 5, 1, 5),
+        ("SO4", None, 8, None, None, None, 5, 1, 5)]
+    sales = spark.createDataFrame(rows, schema)
+    products = spark.createDataFrame([("P-1",), ("P-1",), (None,)], "prd_key string")
+    customers = spark.createDataFrame([(1,), (1,), (None,)], "cst_id long")
+    counts = quality.sales_line_check_counts(sales, products, customers)
+    assert {r.check_name: r.violations for r in counts.collect()} == {
+        "check_int_date_format": quality.check_int_date_format(sales).count(),
+        "check_int_date_range": quality.check_int_date_range(sales).count(),
+        "check_order_sequence": 1, "check_sales_product": 2, "check_sales_customer": 3}
+    shuffled = [line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "Exchange hashpartitioning" in line]
+    assert not any("sls_" in line for line in shuffled)
+    empty = quality.sales_line_check_counts(sales.limit(0), products, customers)
+    assert {r.violations for r in empty.collect()} == {0}
