@@ -116,3 +116,10 @@ def test_a_changed_raw_table_is_read_again(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/crm_sales_details.parquet").write.mode("append").parquet(
         f"{folder}/crm_sales_details.parquet")
     assert jobs.total_sales(spark, folder).first()[0] == 2 * first
+
+
+def test_stored_tables_are_compressed_well(spark):
+    from ledgerline.plans.warehouse import materialize
+
+    stored = materialize(spark.range(10), "numbers")
+    assert stored.count() == 10 and all(f.endswith(".zstd.parquet") for f in stored.inputFiles())
