@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import reports
 from ledgerline.plans.manifest import Entry, Manifest
-from ledgerline.plans.warehouse import sales_by_customer
+from ledgerline.plans.warehouse import COMPRESSION, sales_by_customer
 from ledgerline.operators.silver import (
     SILVER_SOURCES,
     SILVER_TABLES,
@@ -96,7 +96,8 @@ def ensure_namespaces(spark: SparkSession, layout: WarehouseLayout) -> None:
 def _write_version(df: DataFrame, path: str) -> int:
     """Write ``df`` as Parquet to a new folder and return the rows written."""
     observed = Observation()
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option(
+        "compression", COMPRESSION).parquet(path)
     return int(observed.get["rows"])
 
 

@@ -51,6 +51,7 @@ def test_bronze_round_trip_and_failed_load_keeps_tables(spark, tmp_path, layout)
     counts = {r.table_name: r.row_count for r in loads.load_bronze(spark, good, layout).collect()}
     assert counts == {t: len(lines) - 1 for t, lines in FEEDS.items()}
     sales = spark.table(layout.table("bronze", "crm_sales_details"))
+    assert all(f.endswith(".zstd.parquet") for f in sales.inputFiles())
     rows = {r.sls_ord_num: r for r in sales.collect()}
     assert " SO2" in rows and rows[" SO2"].sls_prd_key == "P2 " and rows[" SO2"].sls_sales is None
     cust = {(r.cst_id, r.cst_firstname, r.cst_lastname) for r in
