@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import join_key
 from ledgerline.operators import gold
+from ledgerline.operators.aggregates import beside_lines
 from ledgerline.operators.keys import assign_surrogate_key
 from ledgerline.operators.silver import SILVER_SOURCES, silver_sales, silver_table
 from ledgerline.plans.manifest import Entry, Manifest
+from ledgerline.plans.warehouse import COMPRESSION
 from ledgerline.sources.schemas import raw_schema
 
 SALES = "crm_sales_details"
@@ -125,7 +127,7 @@ class DeliveredWarehouse:
 
         def stored(name: str, rows: DataFrame) -> DataFrame:
             path = os.path.join(self.root, name, f"delivery={attempt}")
-            rows.write.parquet(path)
+            rows.write.option("compression", COMPRESSION).parquet(path)
             added.append(Entry(name, attempt, path))
             return self.spark.read.parquet(path)
 
@@ -154,7 +156,8 @@ class DeliveredWarehouse:
         months: set[str] = set()
         if SALES in feeds:
             path = os.path.join(self.root, "silver_sales", f"delivery={attempt}")
-            silver_sales(feeds[SALES]).withColumn("order_month", _month("sls_order_dt")).write.partitionBy("order_month").parquet(path)
+            silver_sales(feeds[SALES]).withColumn("order_month", _month("sls_order_dt")).write.partitionBy("order_month").option(
+                "compression", COMPRESSION).parquet(path)
             added.append(Entry("silver_sales", attempt, path))
             months |= {r.order_month for r in self._lines([path]).select("order_month").distinct().collect()}
         if earlier:
@@ -170,11 +173,13 @@ class DeliveredWarehouse:
             lines = self._paths("silver_sales", [*unchanged, *added])
             chosen = (self._lines(lines).where(F.col("order_month").isin(*months)).drop("order_month", "delivery") if months
                       else silver_sales(self.spark.createDataFrame([], raw_schema(SALES))))
-            fact = gold.fact_sales(chosen, products, customers)
+            # The products come to the lines, which then move only to meet their customers.
+            fact = gold.fact_sales(chosen, beside_lines(products.select("product_number", "product_key")), customers)
             path = os.path.join(self.root, "fact_sales", f"delivery={attempt}")
             if months:
                 fact.withColumn("order_month", _month("order_date")).repartition("order_month", F.pmod(
-                    F.xxhash64("order_number", "product_key"), F.lit(8))).write.partitionBy("order_month").parquet(path)
+                    F.xxhash64("order_number", "product_key"), F.lit(8))).write.partitionBy("order_month").option(
+                        "compression", COMPRESSION).parquet(path)
                 facts += [Entry("fact_sales", month, os.path.join(path, f"order_month={month}")) for month in sorted(months)]
             else:
                 fact.write.parquet(path)
@@ -186,5 +191,5 @@ class DeliveredWarehouse:
         """The stored fact with the customer ids and product numbers its keys stand for."""
         return self.table("fact_sales").join(
             self.table("dim_customers").select("customer_key", "customer_id"), "customer_key", "left").join(
-            self.table("dim_products").select("product_key", "product_number"), "product_key", "left").select(
+            beside_lines(self.table("dim_products").select("product_key", "product_number")), "product_key", "left").select(
             "order_number", "customer_id", "product_number", "order_date", "sales_amount", "quantity", "price")

@@ -95,3 +95,22 @@ def test_keys_of_repeated_and_vanished_rows(spark):
 def test_an_empty_delivery(spark, tmp_path):
     stored = DeliveredWarehouse(spark, str(tmp_path / "wh"))
     assert stored.apply("nothing", {}) and stored.sales_lines().count() == 0
+
+
+def test_lines_stay_in_place_for_their_products(spark, tmp_path):
+    stored = DeliveredWarehouse(spark, str(tmp_path / "wh"))
+    lines = [(f"SO{i}", f"P{i % 3}", i % 5, 20120105, 20120110, 20120115, 200, 2, 100) for i in range(30)]
+    goods = [(i, f"BI-MT-P{i}", f"Bike {i}", 100, "M", dt.datetime(2011, 1, 1), None) for i in range(3)]
+    people = [(i, f"CU{i}", "Ann", "Lee", "S", "F", dt.date(2012, 1, 1)) for i in range(5)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert stored.apply("first", {"crm_sales_details": made_up(spark, "crm_sales_details", lines),
+                                      "crm_cust_info": made_up(spark, "crm_cust_info", people),
+                                      "crm_prd_info": made_up(spark, "crm_prd_info", goods)})
+        found = stored.sales_lines()
+        assert sorted(r.product_number for r in found.collect()) == sorted(f"P{i % 3}" for i in range(30))
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
